@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.hashing import group_draw, row_hash, unit_draw
+from caseflow.session import shared_dir
 
 TRAINING, TESTING, VALIDATION = "training", "testing", "validation"
 DEFAULT_SEED = 12345
@@ -91,6 +92,10 @@ def stratified_split_exact(df: DataFrame, strata: Sequence[str], seed: int = DEF
     tagged = df.select(*cols,
                        F.shiftrightunsigned(h, low_bits).alias("__b"),
                        h.bitwiseAND(F.lit((1 << low_bits) - 1)).alias("__h"))
+    # Read three times below (histogram, fixed rows, straddling rows):
+    # materialise once in the shared checkpoint folder and cut the lineage.
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
 
     by_stratum = Window.partitionBy(*strata)
     hist = (tagged.groupBy(*strata, "__b").agg(F.count(F.lit(1)).alias("__c"))
