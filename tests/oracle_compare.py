@@ -1,0 +1,63 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("case_records", "case_lines", "landing_archives", "code_labels", "layer_fields")
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def normalise(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 6) + 0.0
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6) + 0.0
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(v) for v in value)
+    return value
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def compare(df, root: str, sql: str) -> list[str]:
+    """Differences between the Spark frame and the SQL result (empty = equal)."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(root, sql)
+    problems = []
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        problems.append(f"columns differ: {s_cols} vs {d_cols}")
+        return problems
+    left = Counter(tuple(normalise(v) for v in r) for r in s_rows)
+    right = Counter(tuple(normalise(v) for v in r) for r in d_rows)
+    if left != right:
+        only_s = list((left - right).elements())[:3]
+        only_d = list((right - left).elements())[:3]
+        problems.append(f"rows differ: spark {len(s_rows)} vs sql {len(d_rows)}; "
+                        f"only spark {only_s}; only sql {only_d}")
+    return problems
