@@ -605,7 +605,7 @@ UNLISTED_CODES_SQL = r"""
 WITH long AS (
   SELECT * FROM (SELECT GENDER, RACE, ETHNIC, MARSTAT, EMPLOY, VETERAN FROM case_records) UNPIVOT INCLUDE NULLS (code FOR column_name IN (GENDER, RACE, ETHNIC, MARSTAT, EMPLOY, VETERAN)))
 SELECT column_name, CAST(code AS INTEGER) AS code, COUNT(*) AS records FROM long l
-WHERE column_name IN (SELECT column_name FROM code_labels)
+WHERE column_name IN (SELECT column_name FROM code_labels) AND code IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM code_labels c WHERE c.column_name = l.column_name AND c.code = l.code)
 GROUP BY column_name, code
 """
