@@ -24,7 +24,7 @@ def percent_text(count: Column, total: Column) -> Column:
     exactly two decimals ('12.35'); exact decimal arithmetic."""
     pct = (count.cast("decimal(38,0)") * F.lit(100)).cast("decimal(38,0)") / \
         total.cast("decimal(38,0)")
-    return F.when(count.isNotNull(), F.format_string("%.2f", F.bround(pct, 2)))
+    return F.when(count.isNotNull(), F.bround(pct, 2).cast("decimal(38,2)").cast("string"))
 
 
 def split_counts(silver: DataFrame, strata: Sequence[str] = STRATA_COLUMNS,
