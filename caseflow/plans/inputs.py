@@ -3,7 +3,7 @@ most jobs start from (cleaned bronze, decoded records, split silver).
 
 Everything here is lazy: the frames are plans over the Parquet inputs, and
 Spark prunes columns and pushes filters into the scans of each job that uses
-them. The contract and codebook are tiny reference tables read once.
+them. The contract and codebook are tiny lookup tables read once.
 """
 
 from __future__ import annotations

@@ -78,7 +78,7 @@ def csv_scan_inferred(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected results
 #
 # DuckDB SQL over the input tables stating what the exact jobs above return.
 # Only full-width digits are mapped here, the Unicode digits the landed files

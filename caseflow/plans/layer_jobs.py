@@ -118,8 +118,8 @@ def layer_scan(spark: SparkSession, root: str, layer: str = "gold",
     return scan_layer(spark, out, layer, split, table, contracts)
 
 
-# The sample query shipped with the SQL runner: services per year and state
-# over the training split of silver.
+# The SQL runner's default query: services per year and state over the
+# training split of silver.
 SERVICES_BY_YEAR_STATE_SQL = """
 SELECT YEAR, STATEFIP,
        'SPHSERVICE' AS SPH_SERVICE_TYPE, COUNT(SPHSERVICE) AS SPH_TOTAL_SERVICES,

@@ -304,7 +304,7 @@ def approx_top_strata(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_strata_counts(Inputs(spark, root).decoded(), 10)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- expected results
 #
 # DuckDB SQL over the input tables (registered as views under their names)
 # stating what the exact jobs above return; the tests compare each job with

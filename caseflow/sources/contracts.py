@@ -1,6 +1,6 @@
 """Layer contracts and codebooks.
 
-Both are small reference tables (a few dozen rows). They are read to the
+Both are small lookup tables (a few dozen rows). They are read to the
 driver once, behind an explicit size check, and turned into a ``StructType``
 or a literal map expression. A literal map is constant inside the generated
 code, so decoding needs no join and no broadcast at all.
@@ -18,9 +18,9 @@ from pyspark.sql.types import (
     ShortType, StringType, StructField, StructType, TimestampNTZType, TimestampType,
 )
 
-# Largest reference table we accept on the driver; a codebook or contract
+# Largest lookup table we accept on the driver; a codebook or contract
 # beyond this is a data error, not something to ship inside a plan.
-MAX_REFERENCE_ROWS = 100_000
+MAX_LOOKUP_ROWS = 100_000
 
 _TYPE_NAMES = {
     "integer": "int", "int": "int", "long": "bigint", "bigint": "bigint",
@@ -30,15 +30,15 @@ _TYPE_NAMES = {
 }
 
 
-class ReferenceTooLarge(ValueError):
-    """A reference table is too large to be used as a driver-side constant."""
+class LookupTooLarge(ValueError):
+    """A lookup table is too large to be used as a driver-side constant."""
 
 
-def collect_bounded(df: DataFrame, limit: int = MAX_REFERENCE_ROWS) -> list:
-    """Collect a small reference table, refusing anything above ``limit`` rows."""
+def collect_bounded(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
+    """Collect a small lookup table, refusing anything above ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ReferenceTooLarge(f"reference table has more than {limit} rows")
+        raise LookupTooLarge(f"lookup table has more than {limit} rows")
     return rows
 
 

@@ -1,4 +1,4 @@
-"""Every exact job against its reference SQL (DuckDB over the same tables)."""
+"""Every exact job against the SQL stating its expected result (DuckDB)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from caseflow.plans import intake_jobs as i
 from caseflow.plans import layer_jobs as lj
 from caseflow.plans import record_jobs as r
-from oracle_compare import compare
+from sql_compare import compare
 
 PAIRS = [
     (lj.bronze_clean, r.CLEANED_RECORDS_SQL),
@@ -65,7 +65,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} folder")
