@@ -33,17 +33,38 @@ def _long_form(grouped: DataFrame, keys: Sequence[str], label: str,
     return grouped.select(*keys, F.inline(F.array(*structs)))
 
 
-def state_service_rates(bronze: DataFrame, services: Sequence[str] = SERVICE_COLUMNS) -> DataFrame:
-    """Per state and service: records, users (code 1), known (0 or 1), rate."""
+def service_rates(bronze: DataFrame, by: str = "STATEFIP",
+                  services: Sequence[str] = SERVICE_COLUMNS,
+                  with_missing: bool = False) -> DataFrame:
+    """Per group of ``by`` and service: records, users (code 1), known (0 or
+    1) and rate = users / known; with ``with_missing`` also the share of
+    records coded -9. One aggregate per group, then one row per service."""
     aggs = [F.count(F.lit(1)).alias("records")]
     for s in services:
         aggs += [F.count_if(F.col(s) == 1).alias(f"{s}__users"),
-                 F.count_if(F.col(s).isin(0, 1)).alias(f"{s}__known")]
-    grouped = bronze.groupBy("STATEFIP").agg(*aggs)
-    long = _long_form(grouped, ["STATEFIP", "records"], "service",
-                      {s: {"users": f"{s}__users", "known": f"{s}__known"} for s in services})
-    return long.select("STATEFIP", "service", "records", "users", "known",
-                       _ratio(F.col("users"), F.col("known")).alias("rate"))
+                 F.count_if(F.col(s).isin(0, 1)).alias(f"{s}__known"),
+                 F.count_if(F.col(s) == MISSING_CODE).alias(f"{s}__missing")]
+    grouped = bronze.groupBy(by).agg(*aggs)
+    long = _long_form(grouped, [by, "records"], "service",
+                      {s: {"users": f"{s}__users", "known": f"{s}__known",
+                           "missing": f"{s}__missing"} for s in services})
+    out = [by, "service", "records", "users", "known",
+           _ratio(F.col("users"), F.col("known")).alias("rate")]
+    if with_missing:
+        out.append(_ratio(F.col("missing"), F.col("records")).alias("missing_share"))
+    return long.select(*out)
+
+
+def state_service_rates(bronze: DataFrame, services: Sequence[str] = SERVICE_COLUMNS) -> DataFrame:
+    """Per state and service: records, users (code 1), known (0 or 1), rate."""
+    return service_rates(bronze, "STATEFIP", services)
+
+
+def service_use_by_age_group(bronze: DataFrame,
+                             services: Sequence[str] = SERVICE_COLUMNS) -> DataFrame:
+    """Per age-group code and service: records, users, known answers, rate,
+    and the share of records whose answer is the missing code -9."""
+    return service_rates(bronze, "AGE", services, with_missing=True)
 
 
 def diagnosis_prevalence(silver: DataFrame, flags: Sequence[str] = FLAG_COLUMNS,

@@ -52,6 +52,19 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, train_fraction: fl
     return df.withColumn(name, split_label(u, train_fraction, validation_fraction))
 
 
+def grouped_split(df: DataFrame, group_columns: Sequence[str], seed: int = DEFAULT_SEED,
+                  train_fraction: float = 0.8, validation_fraction: float = 0.1,
+                  name: str = "split") -> DataFrame:
+    """Like :func:`stratified_split`, but every row of one group (a client id)
+    gets the group's split, so no group straddles training and evaluation.
+    Rows whose group key is NULL draw from their own content."""
+    groups = list(group_columns)
+    has_key = F.coalesce(*[F.col(c) for c in groups]).isNotNull() if len(groups) > 1 \
+        else F.col(groups[0]).isNotNull()
+    u = F.when(has_key, unit_draw(groups, seed)).otherwise(unit_draw(df.columns, seed))
+    return df.withColumn(name, split_label(u, train_fraction, validation_fraction))
+
+
 def stratified_sample(df: DataFrame, fraction: float = 0.8, seed: int = DEFAULT_SEED,
                       key_columns: Sequence[str] | None = None) -> DataFrame:
     """Keep each row with probability ``fraction``, as if drawn independently,

@@ -108,6 +108,16 @@ def except_distinct(spark: SparkSession, root: str) -> DataFrame:
                          records.where(F.col("GENDER") == 2))
 
 
+def client_grouped_split(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, decoded records split by client: all rows of one CASEID share
+    a split (72 / 20 / 8 over clients), so no client leaks across splits."""
+    src = Inputs(spark, root)
+    from caseflow.operators.sampling import grouped_split
+
+    tagged = grouped_split(src.bronze(), ["CASEID"], src.seed)
+    return src.decoded(tagged)
+
+
 def stratified_split_exact(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, decoded records split with exact per-stratum quotas."""
     src = Inputs(spark, root)
@@ -249,6 +259,11 @@ def top_primary_diagnoses_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_primary_diagnoses(Inputs(spark, root).bronze())
 
 
+def service_use_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Service-use rates per age-group code, with the share coded missing."""
+    return reports.service_use_by_age_group(Inputs(spark, root).bronze())
+
+
 def yearly_state_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.yearly_state_trend(Inputs(spark, root).bronze())
 
@@ -740,3 +755,17 @@ SELECT column_name, COUNT(*) FILTER (WHERE v IS NULL) AS null_count FROM long
 WHERE column_name IN (SELECT column_name FROM layer_fields WHERE layer = 'bronze' AND NOT nullable)
 GROUP BY column_name HAVING COUNT(*) FILTER (WHERE v IS NULL) > 0
 """
+
+SERVICE_USE_BY_AGE_SQL = (
+    "WITH " + CLEAN_RECORDS_CTE + r""",
+long AS (
+  SELECT * FROM (SELECT AGE, SPHSERVICE, CMPSERVICE, OPISERVICE, RTCSERVICE, IJSSERVICE,
+                  row_number() OVER () AS rid FROM bronze)
+  UNPIVOT INCLUDE NULLS (v FOR service IN (SPHSERVICE, CMPSERVICE, OPISERVICE, RTCSERVICE, IJSSERVICE)))
+SELECT AGE, service, COUNT(*) AS records,
+  COUNT(*) FILTER (WHERE v = 1) AS users,
+  COUNT(*) FILTER (WHERE v IN (0, 1)) AS known,
+  CASE WHEN COUNT(*) FILTER (WHERE v IN (0, 1)) > 0
+       THEN COUNT(*) FILTER (WHERE v = 1) / CAST(COUNT(*) FILTER (WHERE v IN (0, 1)) AS DOUBLE) END AS rate,
+  COUNT(*) FILTER (WHERE v = -9) / CAST(COUNT(*) AS DOUBLE) AS missing_share
+FROM long GROUP BY AGE, service""")

@@ -9,13 +9,18 @@ writes is simply repeated: it finds the same deliveries unapplied and
 rewrites the same partitions with the same rows, so no delivery is ever
 applied twice and the result does not depend on how deliveries were grouped
 into runs.
+
+Rows also carry their delivery's ``received_at``, and reading the table keeps
+only each path's latest applied delivery. So a redelivery that parses to no
+rows at all (and therefore rewrites no partition) still hides the path's
+earlier rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from caseflow.operators.cleaning import all_null
 from caseflow.session import shared_dir
@@ -54,7 +59,7 @@ def upsert_by_file(spark: SparkSession, lines: DataFrame, contract: Contract,
     if pending.isEmpty():
         return pending
     chosen = lines.join(pending, ["file_path", "received_at"], "left_semi")
-    rows = (parse_lines(csv_data_lines(chosen), contract, ["file_path"])
+    rows = (parse_lines(csv_data_lines(chosen), contract, ["file_path", "received_at"])
             .where(~all_null(contract.names)).dropDuplicates())
     (rows.hint("rebalance", "file_path").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(table))
@@ -62,12 +67,18 @@ def upsert_by_file(spark: SparkSession, lines: DataFrame, contract: Contract,
     return pending
 
 
-def read_file_table(spark: SparkSession, table: str, contract: Contract) -> DataFrame:
-    """The file-keyed table: file_path, then the contract columns."""
+def read_file_table(spark: SparkSession, table: str, ledger: str,
+                    contract: Contract) -> DataFrame:
+    """The file-keyed table: file_path, then the contract columns, rows of
+    each path's latest applied delivery only."""
+    columns = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in contract.schema.fields])
     if not _exists(spark, table):
-        schema = ", ".join(["file_path string"] +
-                           [f"{f.name} {f.dataType.simpleString()}" for f in contract.schema.fields])
-        return spark.createDataFrame([], schema)
-    schema = StructType([*contract.schema.fields, StructField("file_path", StringType())])
+        return spark.createDataFrame([], "file_path string, " + columns)
+    schema = StructType([*contract.schema.fields, StructField("received_at", TimestampType()),
+                         StructField("file_path", StringType())])
     df = spark.read.schema(schema).parquet(table)
-    return df.select("file_path", *contract.names)
+    # One row per path: the newest delivery the ledger records as applied.
+    current = (applied_deliveries(spark, ledger).groupBy("file_path")
+               .agg(F.max("received_at").alias("received_at")))
+    return df.join(current, ["file_path", "received_at"], "left_semi").select(
+        "file_path", *contract.names)

@@ -88,3 +88,15 @@ def test_except_distinct_null_safe(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, 3), (4, 5)], "x int, y int")
     b = spark.createDataFrame([(1, None), (4, 5), (4, 5)], "x int, y int")
     assert [tuple(r) for r in except_distinct(a, b).collect()] == [(2, 3)]
+
+
+def test_grouped_split_keeps_clients_together(spark, sf001):
+    from caseflow.operators.sampling import grouped_split
+
+    bronze = Inputs(spark, sf001).bronze()
+    tagged = grouped_split(bronze, ["CASEID"])
+    leaks = (tagged.where(F.col("CASEID").isNotNull()).groupBy("CASEID")
+             .agg(F.countDistinct("split").alias("n")).where("n > 1").count())
+    assert leaks == 0
+    share = tagged.where(F.col("split") == "training").count() / tagged.count()
+    assert abs(share - 0.72) < 0.03

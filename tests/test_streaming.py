@@ -66,3 +66,29 @@ def test_daily_and_counts_streams(spark, tmp_path):
     got = {(r["YEAR"], r["STATEFIP"]): (r["rows"], r["clients"])
            for r in stream.state_year_counts(spark, counts).collect()}
     assert got == {(2020, 6): (3, 2), (2019, 6): (1, 1)}
+
+
+def test_upsert_by_file_replaces_and_hides_old_rows(spark, tmp_path):
+    from caseflow.plans.upsert import read_file_table, upsert_by_file
+
+    table, ledger = str(tmp_path / "table"), str(tmp_path / "ledger")
+    t0 = datetime.datetime(2021, 3, 1)
+    schema = stream.LINE_SCHEMA
+
+    def lines(rows):
+        return spark.createDataFrame(rows, schema)
+
+    first = [(1, "landing/2020/a.csv", 1, t0, HEADER), (2, "landing/2020/a.csv", 2, t0, _row(1)),
+             (3, "landing/2020/b.csv", 1, t0, HEADER), (4, "landing/2020/b.csv", 2, t0, _row(7))]
+    later = t0 + datetime.timedelta(days=5)
+    second = first + [(5, "landing/2020/a.csv", 1, later, HEADER),
+                      (6, "landing/2020/a.csv", 2, later, _row(2)),
+                      (7, "landing/2020/b.csv", 1, later, HEADER)]
+    upsert_by_file(spark, lines(first), CONTRACT, table, ledger)
+    # The same run again applies nothing twice.
+    assert upsert_by_file(spark, lines(first), CONTRACT, table, ledger).count() == 0
+    upsert_by_file(spark, lines(second), CONTRACT, table, ledger)
+    got = sorted((r["file_path"], r["CASEID"]) for r in
+                 read_file_table(spark, table, ledger, CONTRACT).collect())
+    # a.csv now holds its second delivery; b.csv's redelivery has no rows left.
+    assert got == [("landing/2020/a.csv", 2)]
