@@ -79,16 +79,22 @@ def delivery_ranks(lines: DataFrame) -> DataFrame:
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Paths delivered more than once, and how many line numbers differ
-    (text or presence) between the latest and the previous delivery."""
+    (text or presence) between the latest and the previous delivery.
+
+    The two newest deliveries of each path are tagged by a join with the
+    (small) delivery table; then one aggregate keyed on (file_path, line_no)
+    compares them -- a line number is changed when only one of the two
+    deliveries has it or their texts differ. A large file spreads over all
+    reducers by line number.
+    """
     ranks = delivery_ranks(lines).where(F.col("deliveries") >= 2)
-    latest = ranks.where(F.col("__rank") == 1).select("file_path", "received_at")
-    previous = ranks.where(F.col("__rank") == 2).select("file_path", "received_at")
-    new = lines.join(latest, ["file_path", "received_at"], "left_semi") \
-        .select("file_path", "line_no", F.col("line").alias("__new"))
-    old = lines.join(previous, ["file_path", "received_at"], "left_semi") \
-        .select("file_path", "line_no", F.col("line").alias("__old"))
-    changed = (new.join(old, ["file_path", "line_no"], "full")
-               .where(~F.col("__new").eqNullSafe(F.col("__old")))
+    newest_two = ranks.where(F.col("__rank") <= 2).select("file_path", "received_at", "__rank")
+    tagged = lines.select("file_path", "received_at", "line_no", "line").join(
+        newest_two, ["file_path", "received_at"])
+    per_line = tagged.groupBy("file_path", "line_no").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("line").alias("__lo"), F.max("line").alias("__hi"))
+    changed = (per_line.where((F.col("__n") < 2) | (F.col("__lo") != F.col("__hi")))
                .groupBy("file_path").agg(F.count(F.lit(1)).alias("__changed")))
     summary = ranks.where(F.col("__rank") == 1).select(
         "file_path", F.col("deliveries").cast("long").alias("deliveries"),
