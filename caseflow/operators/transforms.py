@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, ByteType, StringType
+from pyspark.sql.types import ByteType, IntegerType, ShortType, StringType
 
 from caseflow.schema import DECODED_COLUMNS, SERVICE_COLUMNS, STRATA_COLUMNS
 from caseflow.sources.contracts import Codebook
@@ -48,11 +48,6 @@ def stratum_key(columns: Sequence[str] = STRATA_COLUMNS, sep: str = "_") -> Colu
     return F.concat_ws(sep, *[F.col(c) for c in columns])
 
 
-def with_stratum_key(df: DataFrame, columns: Sequence[str] = STRATA_COLUMNS,
-                     name: str = "stratum_key") -> DataFrame:
-    return df.withColumn(name, stratum_key(columns))
-
-
 def binary_indicator(column: str, zero_value: str,
                      codebook: Codebook | None = None, data_type=None) -> Column:
     """0 where the value means ``zero_value``, else 1 (NULL and unknown too).
@@ -176,6 +171,3 @@ def cast_to_float(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
                    if isinstance(f.dataType, (IntegerType, ShortType, ByteType))]
     return df.withColumns({c: F.col(c).cast("double") for c in columns})
 
-
-def is_integral(data_type) -> bool:
-    return isinstance(data_type, (IntegerType, LongType, ShortType, ByteType))

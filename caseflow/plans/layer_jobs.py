@@ -14,7 +14,7 @@ from caseflow.operators import marts
 from caseflow.operators.profile import pick_partition_column
 from caseflow.plans.inputs import Inputs
 from caseflow.plans.refresh import (
-    bronze_stage, gold_stage, ingest_landed, read_silver, refresh_from_rows, silver_stage,
+    bronze_stage, gold_stage, ingest_landed, refresh_from_rows, silver_stage,
     split_row_counts,
 )
 from caseflow.session import work_path

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import approx, balance, marts, profile, quality, reports, transforms
+from caseflow.operators.cleaning import clean
 from caseflow.operators.cleaning import drop_duplicate_rows as dedup_rows
 from caseflow.operators.cleaning import drop_empty_rows as drop_empty
 from caseflow.operators.sampling import (
@@ -201,13 +202,7 @@ def schema_diff(spark: SparkSession, root: str) -> DataFrame:
 def layer_gate(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned records, passed only when they match the bronze contract."""
     src = Inputs(spark, root)
-    return quality.layer_gate(clean_all_columns(src), src.bronze_contract)
-
-
-def clean_all_columns(src: Inputs) -> DataFrame:
-    from caseflow.operators.cleaning import clean
-
-    return clean(src.table("case_records"))
+    return quality.layer_gate(clean(src.table("case_records")), src.bronze_contract)
 
 
 def null_gate(spark: SparkSession, root: str) -> DataFrame:
