@@ -78,6 +78,35 @@ def partitioned_layer_roundtrip(spark: SparkSession, root: str,
     return read_layer(spark, path, src.bronze_contract)
 
 
+def _partition_report(written: DataFrame, column: str | None) -> DataFrame:
+    """One row per partition written: column, value as text, rows."""
+    if column is None:
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(None).cast("string").alias("partition_column"),
+            F.lit(None).cast("string").alias("partition_value"), "rows")
+    return (written.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(column).alias("partition_column"),
+                    F.col(column).cast("string").alias("partition_value"), "rows"))
+
+
+def write_by_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write cleaned records partitioned by STATEFIP (replacing the target);
+    one row per partition written."""
+    src = Inputs(spark, root)
+    path = out or work_path(spark, "by-state")
+    write_partitioned(src.bronze(), path, BRONZE_PARTITIONS)
+    return _partition_report(read_layer(spark, path, src.bronze_contract), "STATEFIP")
+
+
+def write_flat(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write cleaned records as flat Parquet (replacing the target) and read
+    them back under the bronze contract."""
+    src = Inputs(spark, root)
+    path = out or work_path(spark, "flat")
+    write_partitioned(src.bronze(), path)
+    return read_layer(spark, path, src.bronze_contract)
+
+
 def write_auto_partitioned(spark: SparkSession, root: str, out: str | None = None,
                            threshold: float = 0.5) -> DataFrame:
     """Write cleaned records partitioned by the advisor's pick (unpartitioned
@@ -87,14 +116,7 @@ def write_auto_partitioned(spark: SparkSession, root: str, out: str | None = Non
     path = out or work_path(spark, "auto")
     column = pick_partition_column(bronze, threshold)
     write_partitioned(bronze, path, column)
-    written = read_layer(spark, path, src.bronze_contract)
-    if column is None:
-        return written.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(None).cast("string").alias("partition_column"),
-            F.lit(None).cast("string").alias("partition_value"), "rows")
-    return (written.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(column).alias("partition_column"),
-                    F.col(column).cast("string").alias("partition_value"), "rows"))
+    return _partition_report(read_layer(spark, path, src.bronze_contract), column)
 
 
 def build_layers(spark: SparkSession, root: str, out: str, gold: bool = True) -> Inputs:

@@ -109,6 +109,12 @@ def except_distinct(spark: SparkSession, root: str) -> DataFrame:
                          records.where(F.col("GENDER") == 2))
 
 
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, decoded records tagged training / testing / validation
+    (seeded per-row draws, 72 / 20 / 8), as silver is built."""
+    return Inputs(spark, root).silver()
+
+
 def client_grouped_split(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, decoded records split by client: all rows of one CASEID share
     a split (72 / 20 / 8 over clients), so no client leaks across splits."""
@@ -764,3 +770,9 @@ SELECT AGE, service, COUNT(*) AS records,
        THEN COUNT(*) FILTER (WHERE v = 1) / CAST(COUNT(*) FILTER (WHERE v IN (0, 1)) AS DOUBLE) END AS rate,
   COUNT(*) FILTER (WHERE v = -9) / CAST(COUNT(*) AS DOUBLE) AS missing_share
 FROM long GROUP BY AGE, service""")
+
+PARTITION_ROWS_BY_STATE_SQL = (
+    "WITH " + CLEAN_RECORDS_CTE + r"""
+SELECT 'STATEFIP' AS partition_column, CAST(STATEFIP AS VARCHAR) AS partition_value,
+       COUNT(*) AS rows
+FROM bronze GROUP BY STATEFIP""")

@@ -15,6 +15,8 @@ PAIRS = [
     (lj.bronze_clean, r.CLEANED_RECORDS_SQL),
     (r.layer_gate, r.CLEANED_RECORDS_SQL),
     (lj.partitioned_layer_roundtrip, r.CLEANED_RECORDS_SQL),
+    (lj.write_flat, r.CLEANED_RECORDS_SQL),
+    (lj.write_by_state, r.PARTITION_ROWS_BY_STATE_SQL),
     (r.drop_empty_rows, r.RECORDS_WITHOUT_EMPTY_ROWS_SQL),
     (r.drop_duplicate_rows, r.DISTINCT_RECORDS_SQL),
     (r.decode_codes, r.DECODED_RECORDS_SQL),
