@@ -13,7 +13,8 @@ so a stop and restart between any two arrivals loses and repeats nothing.
   through the file sink.
 * :func:`start_state_year_counts` -- running rows and distinct clients per
   (YEAR, STATEFIP): a streaming count, and a streaming dedup of
-  (YEAR, STATEFIP, CASEID) followed by a count.
+  (YEAR, STATEFIP, CASEID) followed by a count; each batch appends only the
+  groups it changed.
 * :func:`start_daily_arrivals` -- deliveries, lines, data lines and late
   deliveries per UTC day: per-delivery aggregate, then per-day window, both
   under a watermark on ``received_at`` so each day is emitted once, when
@@ -96,17 +97,22 @@ def start_quarantine(lines: DataFrame, contract: Contract, quarantine: str, chec
     return _trigger(writer, available_now, interval).start(quarantine)
 
 
-def _write_snapshot(path: str):
-    """foreachBatch sink: each batch's complete result in its own folder."""
+def _append_updates(path: str):
+    """foreachBatch sink: append the groups a batch changed, tagged with the
+    batch id. A replayed batch appends the same values again, which readers
+    collapse, so the table stays exactly-once in effect."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={batch_id:012d}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("append").parquet(path)
     return write
 
 
 def start_state_year_counts(lines: DataFrame, contract: Contract, results: str,
                             checkpoint: str, available_now: bool = True,
                             interval: str | None = None) -> list[StreamingQuery]:
-    """Two queries: rows per (YEAR, STATEFIP), and distinct clients per group."""
+    """Two queries: rows per (YEAR, STATEFIP), and distinct clients per group
+    (a streaming dedup of (YEAR, STATEFIP, CASEID), then a count). Both emit
+    only the groups each batch changed (update mode)."""
     rows = parsed_rows(lines, contract).select("YEAR", "STATEFIP", "CASEID")
     counts = rows.groupBy("YEAR", "STATEFIP").agg(F.count(F.lit(1)).alias("rows"))
     clients = (rows.where(F.col("CASEID").isNotNull())
@@ -114,31 +120,32 @@ def start_state_year_counts(lines: DataFrame, contract: Contract, results: str,
                .groupBy("YEAR", "STATEFIP").agg(F.count(F.lit(1)).alias("clients")))
     queries = []
     for name, frame in (("rows", counts), ("clients", clients)):
-        writer = (frame.writeStream.outputMode("complete")
-                  .foreachBatch(_write_snapshot(f"{results}/{name}"))
+        writer = (frame.writeStream.outputMode("update")
+                  .foreachBatch(_append_updates(f"{results}/{name}"))
                   .option("checkpointLocation", f"{checkpoint}/{name}"))
         queries.append(_trigger(writer, available_now, interval).start())
     return queries
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest epoch folder written by a snapshot sink (empty if none)."""
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    epochs = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                    if s.getPath().getName().startswith("epoch="))
-    if not epochs:
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def latest_values(spark: SparkSession, path: str, schema: str, value: str) -> DataFrame:
+    """Each group's value from the newest batch that updated it."""
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{epochs[-1]}")
+    updates = spark.read.schema(schema + ", batch_id long").parquet(path)
+    return updates.groupBy("YEAR", "STATEFIP").agg(
+        F.max_by(value, "batch_id").alias(value))
 
 
 def state_year_counts(spark: SparkSession, results: str) -> DataFrame:
     """Current running counts: rows and distinct clients per (YEAR, STATEFIP)."""
-    rows = latest_snapshot(spark, f"{results}/rows", "YEAR int, STATEFIP int, rows long")
-    clients = latest_snapshot(spark, f"{results}/clients",
-                              "YEAR int, STATEFIP int, clients long")
+    rows = latest_values(spark, f"{results}/rows", "YEAR int, STATEFIP int, rows long", "rows")
+    clients = latest_values(spark, f"{results}/clients",
+                            "YEAR int, STATEFIP int, clients long", "clients")
     joined = rows.join(clients, [rows["YEAR"].eqNullSafe(clients["YEAR"]),
                                  rows["STATEFIP"].eqNullSafe(clients["STATEFIP"])], "left")
     return joined.select(rows["YEAR"], rows["STATEFIP"], rows["rows"],
@@ -185,9 +192,7 @@ DAILY_SCHEMA = ("window_start timestamp, window_end timestamp, deliveries long,
 def daily_arrivals(spark: SparkSession, days: str, arrived: DataFrame | None = None) -> DataFrame:
     """Days emitted by the stream; with ``arrived`` (the lines landed so far)
     also the days still open, computed in batch from those lines."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(days)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    closed = (spark.read.schema(DAILY_SCHEMA).parquet(days) if fs.exists(jvm_path)
+    closed = (spark.read.schema(DAILY_SCHEMA).parquet(days) if _exists(spark, days)
               else spark.createDataFrame([], DAILY_SCHEMA))
     if arrived is None:
         return closed
