@@ -107,3 +107,16 @@ def test_estimates_within_bounds(spark, sf001):
         true = strata[tuple(r[c] for c in STRATA_COLUMNS)]
         assert abs(r["approx_count"] - true) <= 0.001 * total
         assert true >= tenth - 0.002 * total
+
+
+def test_outcome_model_reports_held_out_metrics(spark, sf001):
+    from caseflow.plans.model_jobs import outcome_model
+
+    src = Inputs(spark, sf001)
+    labelled = {r["split"]: r["count"] for r in src.silver().where(
+        F.col("SMISED").isin(1, 2, 3)).groupBy("split").count().collect()}
+    metrics = {r["split"]: r for r in outcome_model(spark, sf001).collect()}
+    assert set(metrics) == set(SHARES)
+    for split, r in metrics.items():
+        assert r["rows"] == labelled[split]
+        assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0

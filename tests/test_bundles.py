@@ -36,3 +36,39 @@ def test_archive_members_become_lines(spark):
                                         for c in BRONZE_COLUMNS))
     parsed = parse_lines(data, contract, ["archive_id", "member", "line_no"]).collect()
     assert len(parsed) == 3 and {r["CASEID"] for r in parsed} == {40000000001}
+
+
+def test_zip_ingest_matches_a_plain_python_read(spark, sf001):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from caseflow.plans.intake_jobs import zip_bundle_ingest
+
+    table = pq.read_table(os.path.join(sf001, "landing_archives.parquet"),
+                          columns=["archive_id", "content"]).to_pylist()
+    digits = str.maketrans("０１２３４５６７８９", "0123456789")
+    expected = {}
+    for archive in table:
+        try:
+            z = zipfile.ZipFile(io.BytesIO(archive["content"]))
+            names = z.namelist()
+        except zipfile.BadZipFile:
+            continue
+        for name in names:
+            if not name.endswith(".csv"):
+                continue
+            for no, line in enumerate(z.read(name).decode("utf-8").split("\n"), start=1):
+                text = line[:-1] if line.endswith("\r") else line
+                if no == 1 or text == "":
+                    continue
+                fields = [f[1:-1] if len(f) >= 2 and f[0] == f[-1] == '"' else f
+                          for f in text.translate(digits).split(",")]
+                value = fields[39] if len(fields) > 39 else None
+                ok = value is not None and re.fullmatch(r"[+-]?[0-9]+", value)
+                caseid = int(value) if ok and -2 ** 63 <= int(value) < 2 ** 63 else None
+                expected[(archive["archive_id"], name, no)] = caseid
+    got = {(r["archive_id"], r["member"], r["line_no"]): r["CASEID"]
+           for r in zip_bundle_ingest(spark, sf001).collect()}
+    assert got == expected and len(got) > 0
