@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import marts
 from caseflow.operators.profile import pick_partition_column
-from caseflow.plans.inputs import Inputs
+from caseflow.operators.cleaning import clean
+from caseflow.plans.inputs import CASE_RECORDS, Inputs
 from caseflow.plans.refresh import (
     bronze_stage, gold_stage, ingest_landed, refresh_from_rows, silver_stage,
     split_row_counts,
@@ -24,9 +25,11 @@ from caseflow.sources.layers import (
 
 
 def bronze_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean ``case_records`` into bronze: gate, write by STATEFIP, read back."""
+    """Clean ``case_records`` into bronze: gate the table's own schema, write
+    by STATEFIP, read back."""
     src = Inputs(spark, root)
-    return bronze_stage(spark, src.bronze(), src.bronze_contract, out or work_path(spark, "layers"))
+    rows = clean(src.table(CASE_RECORDS))
+    return bronze_stage(spark, rows, src.bronze_contract, out or work_path(spark, "layers"))
 
 
 def bronze_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

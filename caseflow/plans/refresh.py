@@ -46,7 +46,7 @@ def ingest_landed(lines: DataFrame, contract: Contract) -> DataFrame:
 
 def bronze_stage(spark: SparkSession, rows: DataFrame, contract: Contract, root: str) -> DataFrame:
     """Gate and write cleaned rows as bronze (partitioned by STATEFIP)."""
-    gated = layer_gate(rows.select(*contract.names), contract)
+    gated = layer_gate(rows, contract).select(*contract.names)
     path = layer_path(root, BRONZE)
     write_partitioned(gated, path, BRONZE_PARTITIONS)
     return read_layer(spark, path, contract)

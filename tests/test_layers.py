@@ -59,3 +59,24 @@ def test_layer_refresh_end_to_end(spark, sf0001, tmp_path):
     assert training.count() == counts[("silver", "training")]
     plan = training._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "split" in plan
+
+
+def test_bronze_clean_gates_the_table_schema(spark, sf0001, tmp_path):
+    import shutil
+
+    from caseflow.operators.quality import GateFailed
+    from caseflow.plans.layer_jobs import bronze_clean
+
+    # A copy of the inputs whose case_records lacks a contract column.
+    root = tmp_path / "inputs"
+    root.mkdir()
+    for name in ("layer_fields", "code_labels"):
+        source = os.path.join(sf0001, f"{name}.parquet")
+        copy = shutil.copytree if os.path.isdir(source) else shutil.copy
+        copy(source, root / f"{name}.parquet")
+    (spark.read.parquet(os.path.join(sf0001, "case_records.parquet")).drop("SUB")
+     .write.parquet(str(root / "case_records.parquet")))
+    out = tmp_path / "layers"
+    with pytest.raises(GateFailed, match="SUB missing"):
+        bronze_clean(spark, str(root), str(out))
+    assert not os.path.exists(out / "bronze")
