@@ -82,7 +82,12 @@ def read_silver(spark: SparkSession, root: str, contract: Contract) -> DataFrame
 def gold_stage(spark: SparkSession, root: str, silver_contract: Contract,
                codebook: Codebook, tables: Sequence[str] = marts.GOLD_TABLES
                ) -> dict[str, DataFrame]:
-    """Build every gold table from written silver, per split, and write it."""
+    """Build every gold table from written silver, per split, and write it.
+
+    Each mart reads only its own columns of the columnar silver layer, so the
+    four writes together read about one copy of silver. Age bounds per split
+    come from a small aggregate over (split, AGE).
+    """
     silver = read_silver(spark, root, silver_contract)
     written = {}
     for table in tables:
