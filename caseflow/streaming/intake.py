@@ -175,9 +175,13 @@ def daily_from_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def start_daily_arrivals(lines: DataFrame, days: str, checkpoint: str,
-                         delay: str = "0 seconds", available_now: bool = True,
+                         delay: str = "1 hour", available_now: bool = True,
                          interval: str | None = None) -> StreamingQuery:
-    """Emit each complete UTC day once (append mode under a watermark)."""
+    """Emit each complete UTC day once (append mode under a watermark).
+
+    ``delay`` tolerates files that land slightly out of arrival order; a day
+    is emitted once an arrival later than its end plus the delay is seen.
+    """
     watermarked = lines.withWatermark("received_at", delay)
     daily = daily_from_deliveries(delivery_summary(watermarked))
     writer = (daily.writeStream.format("parquet").outputMode("append")
