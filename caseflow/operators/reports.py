@@ -197,3 +197,13 @@ def stratum_shares(silver: DataFrame, strata: Sequence[str] = STRATA_COLUMNS) ->
     """Rows per stratum (NULL a value) and each stratum's share of all rows."""
     grouped = silver.groupBy(*strata).agg(F.count(F.lit(1)).alias("count"))
     return with_share(grouped, "count")
+
+
+def substance_by_primary_diagnosis(bronze: DataFrame) -> DataFrame:
+    """Per primary diagnosis (MH1) and substance-use code (SUB), NULL and -9
+    as values of their own: records and their share of the diagnosis's rows.
+    One aggregate; the per-diagnosis total is a window over that aggregate
+    (at most codes x codes rows)."""
+    grouped = bronze.groupBy("MH1", "SUB").agg(F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy("MH1"))
+    return grouped.withColumn("share", F.col("records").cast("double") / total.cast("double"))

@@ -265,6 +265,11 @@ def service_use_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     return reports.service_use_by_age_group(Inputs(spark, root).bronze())
 
 
+def substance_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Substance-use codes per primary diagnosis code over cleaned records."""
+    return reports.substance_by_primary_diagnosis(Inputs(spark, root).bronze())
+
+
 def yearly_state_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.yearly_state_trend(Inputs(spark, root).bronze())
 
@@ -776,3 +781,9 @@ PARTITION_ROWS_BY_STATE_SQL = (
 SELECT 'STATEFIP' AS partition_column, CAST(STATEFIP AS VARCHAR) AS partition_value,
        COUNT(*) AS rows
 FROM bronze GROUP BY STATEFIP""")
+
+SUBSTANCE_BY_DIAGNOSIS_SQL = (
+    "WITH " + CLEAN_RECORDS_CTE + r"""
+SELECT MH1, SUB, COUNT(*) AS records,
+  COUNT(*) / CAST(SUM(COUNT(*)) OVER (PARTITION BY MH1) AS DOUBLE) AS share
+FROM bronze GROUP BY MH1, SUB""")

@@ -35,6 +35,7 @@ PAIRS = [
     (r.gold_outcomes, r.OUTCOME_MART_SQL),
     (r.state_service_rates, r.STATE_SERVICE_RATES_SQL),
     (r.service_use_by_age_group, r.SERVICE_USE_BY_AGE_SQL),
+    (r.substance_by_primary_diagnosis, r.SUBSTANCE_BY_DIAGNOSIS_SQL),
     (r.diagnosis_prevalence_by_demographics, r.DIAGNOSIS_PREVALENCE_SQL),
     (r.comorbidity_pairs, r.COMORBIDITY_PAIRS_SQL),
     (r.top_primary_diagnoses_by_state, r.TOP_PRIMARY_DIAGNOSES_SQL),
