@@ -104,3 +104,21 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     return out.select("file_path", "deliveries", "first_received", "last_received",
                       changed_lines.alias("changed_lines"),
                       (changed_lines == 0).alias("identical"))
+
+
+def late_delivery_impact(rows: DataFrame) -> DataFrame:
+    """Per data year (from the path) and STATEFIP: rows, rows from late
+    deliveries, distinct clients, and distinct clients seen in on-time
+    deliveries -- how much a year's client count depends on late files.
+
+    ``rows`` are parsed landed rows carrying ``file_path`` and
+    ``received_at``. One aggregate; the distinct counts are exact.
+    """
+    year = data_year(F.col("file_path"))
+    late = F.coalesce(is_late(F.col("received_at"), year), F.lit(False))
+    tagged = rows.select(year.alias("data_year"), "STATEFIP", "CASEID", late.alias("__late"))
+    return tagged.groupBy("data_year", "STATEFIP").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("__late")).alias("late_rows"),
+        F.count_distinct("CASEID").alias("clients"),
+        F.count_distinct(F.when(~F.col("__late"), F.col("CASEID"))).alias("on_time_clients"))

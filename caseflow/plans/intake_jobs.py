@@ -41,6 +41,19 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     return intake.redelivered_files(Inputs(spark, root).lines())
 
 
+def late_delivery_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and clients per data year and state that arrived late: the latest
+    delivery of each ``.csv`` path, parsed, all-NULL rows dropped."""
+    from caseflow.operators.cleaning import all_null
+    from caseflow.sources.landed import latest_delivery_lines
+
+    src = Inputs(spark, root)
+    contract = src.bronze_contract
+    rows = parse_lines(csv_data_lines(latest_delivery_lines(src.lines())), contract,
+                       ["file_path", "received_at"]).where(~all_null(contract.names))
+    return intake.late_delivery_impact(rows)
+
+
 def zip_bundle_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every CSV member line (header and empty lines skipped)."""
     src = Inputs(spark, root)
@@ -242,3 +255,21 @@ latest AS (SELECT file_path, MAX(received_at) AS received_at FROM case_lines GRO
 SELECT DISTINCT YEAR, AGE, EDUC, ETHNIC, RACE, GENDER, SPHSERVICE, CMPSERVICE, OPISERVICE, RTCSERVICE, IJSSERVICE, MH1, MH2, MH3, SUB, MARSTAT, SMISED, SAP, EMPLOY, DETNLF, VETERAN, LIVARAG, NUMMHS, TRAUSTREFLG, ANXIETYFLG, ADHDFLG, CONDUCTFLG, DELIRDEMFLG, BIPOLARFLG, DEPRESSFLG, ODDFLG, PDDFLG, PERSONFLG, SCHIZOFLG, ALCSUBFLG, OTHERDISFLG, STATEFIP, DIVISION, REGION, CASEID
 FROM parsed JOIN latest USING (file_path, received_at)
 WHERE COALESCE(YEAR, AGE, EDUC, ETHNIC, RACE, GENDER, SPHSERVICE, CMPSERVICE, OPISERVICE, RTCSERVICE, IJSSERVICE, MH1, MH2, MH3, SUB, MARSTAT, SMISED, SAP, EMPLOY, DETNLF, VETERAN, LIVARAG, NUMMHS, TRAUSTREFLG, ANXIETYFLG, ADHDFLG, CONDUCTFLG, DELIRDEMFLG, BIPOLARFLG, DEPRESSFLG, ODDFLG, PDDFLG, PERSONFLG, SCHIZOFLG, ALCSUBFLG, OTHERDISFLG, STATEFIP, DIVISION, REGION, CASEID) IS NOT NULL"""
+
+LATE_DELIVERY_IMPACT_SQL = "WITH " + LANDED_FIELDS_CTE + r""",
+latest AS (SELECT file_path, MAX(received_at) AS received_at FROM case_lines GROUP BY file_path),
+r AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(file_path, 'landing/(\d{4})/', 1), '') AS INTEGER) AS data_year,
+         STATEFIP, CASEID, received_at
+  FROM parsed JOIN latest USING (file_path, received_at)
+  WHERE COALESCE(YEAR, AGE, EDUC, ETHNIC, RACE, GENDER, SPHSERVICE, CMPSERVICE, OPISERVICE,
+                 RTCSERVICE, IJSSERVICE, MH1, MH2, MH3, SUB, MARSTAT, SMISED, SAP, EMPLOY,
+                 DETNLF, VETERAN, LIVARAG, NUMMHS, TRAUSTREFLG, ANXIETYFLG, ADHDFLG,
+                 CONDUCTFLG, DELIRDEMFLG, BIPOLARFLG, DEPRESSFLG, ODDFLG, PDDFLG, PERSONFLG,
+                 SCHIZOFLG, ALCSUBFLG, OTHERDISFLG, STATEFIP, DIVISION, REGION, CASEID) IS NOT NULL),
+t AS (SELECT *, COALESCE(received_at >= make_timestamptz(data_year + 2, 1, 1, 0, 0, 0, 'UTC'),
+                         false) AS late FROM r)
+SELECT data_year, STATEFIP, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+  COUNT(DISTINCT CASEID) AS clients,
+  COUNT(DISTINCT CASE WHEN NOT late THEN CASEID END) AS on_time_clients
+FROM t GROUP BY data_year, STATEFIP"""

@@ -63,6 +63,7 @@ PAIRS = [
     (i.quarantine_bad_lines, i.QUARANTINED_LINES_SQL),
     (i.file_intake_report, i.DELIVERY_REPORT_SQL),
     (i.redelivered_files, i.REDELIVERY_CHANGES_SQL),
+    (i.late_delivery_impact, i.LATE_DELIVERY_IMPACT_SQL),
     (lj.bronze_ingest, i.LATEST_DELIVERY_ROWS_SQL),
 ]
 
