@@ -207,3 +207,26 @@ def substance_by_primary_diagnosis(bronze: DataFrame) -> DataFrame:
     grouped = bronze.groupBy("MH1", "SUB").agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy("MH1"))
     return grouped.withColumn("share", F.col("records").cast("double") / total.cast("double"))
+
+
+def repeat_clients_across_years(bronze: DataFrame) -> DataFrame:
+    """Per state: distinct clients, clients seen in two or more reporting
+    years, their share, and the mean span (last year - first year) of the
+    repeat clients. Rows with NULL STATEFIP, YEAR or CASEID are left out.
+
+    Two aggregates: per (state, client) -- partial aggregation keeps one row
+    per client per task -- then per state.
+    """
+    per_client = (bronze.where(F.col("STATEFIP").isNotNull() & F.col("YEAR").isNotNull()
+                               & F.col("CASEID").isNotNull())
+                  .groupBy("STATEFIP", "CASEID")
+                  .agg(F.min("YEAR").alias("__first"), F.max("YEAR").alias("__last")))
+    repeat = F.col("__last") > F.col("__first")
+    span = (F.col("__last") - F.col("__first")).cast("double")
+    out = per_client.groupBy("STATEFIP").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count_if(repeat).alias("repeat_clients"),
+        F.avg(F.when(repeat, span)).alias("mean_span_years"))
+    return out.select("STATEFIP", "clients", "repeat_clients",
+                      _ratio(F.col("repeat_clients"), F.col("clients")).alias("repeat_share"),
+                      "mean_span_years")

@@ -270,6 +270,11 @@ def substance_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     return reports.substance_by_primary_diagnosis(Inputs(spark, root).bronze())
 
 
+def repeat_clients_across_years(spark: SparkSession, root: str) -> DataFrame:
+    """Clients per state seen in more than one reporting year."""
+    return reports.repeat_clients_across_years(Inputs(spark, root).bronze())
+
+
 def yearly_state_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.yearly_state_trend(Inputs(spark, root).bronze())
 
@@ -787,3 +792,13 @@ SUBSTANCE_BY_DIAGNOSIS_SQL = (
 SELECT MH1, SUB, COUNT(*) AS records,
   COUNT(*) / CAST(SUM(COUNT(*)) OVER (PARTITION BY MH1) AS DOUBLE) AS share
 FROM bronze GROUP BY MH1, SUB""")
+
+REPEAT_CLIENTS_SQL = (
+    "WITH " + CLEAN_RECORDS_CTE + r""",
+c AS (SELECT STATEFIP, CASEID, MIN(YEAR) AS first_year, MAX(YEAR) AS last_year FROM bronze
+      WHERE STATEFIP IS NOT NULL AND YEAR IS NOT NULL AND CASEID IS NOT NULL
+      GROUP BY STATEFIP, CASEID)
+SELECT STATEFIP, COUNT(*) AS clients, COUNT(*) FILTER (WHERE last_year > first_year) AS repeat_clients,
+  COUNT(*) FILTER (WHERE last_year > first_year) / CAST(COUNT(*) AS DOUBLE) AS repeat_share,
+  AVG(CASE WHEN last_year > first_year THEN CAST(last_year - first_year AS DOUBLE) END) AS mean_span_years
+FROM c GROUP BY STATEFIP""")

@@ -36,6 +36,7 @@ PAIRS = [
     (r.state_service_rates, r.STATE_SERVICE_RATES_SQL),
     (r.service_use_by_age_group, r.SERVICE_USE_BY_AGE_SQL),
     (r.substance_by_primary_diagnosis, r.SUBSTANCE_BY_DIAGNOSIS_SQL),
+    (r.repeat_clients_across_years, r.REPEAT_CLIENTS_SQL),
     (r.diagnosis_prevalence_by_demographics, r.DIAGNOSIS_PREVALENCE_SQL),
     (r.comorbidity_pairs, r.COMORBIDITY_PAIRS_SQL),
     (r.top_primary_diagnoses_by_state, r.TOP_PRIMARY_DIAGNOSES_SQL),
