@@ -3,21 +3,71 @@ compact digest of what the operator found. `<root>/<name>.parquet` holds the tab
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, language, line_dedup, minhash, mixing
+from caseflow.llm import (byte_bpe, language, line_dedup, minhash, mixing, quality, secret_scan, token_store, url_rules,
+                          vectors)
+from caseflow.session import work_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts of the known forms, a digest of their places, and all places."""
+    docs = _table(spark, root, "documents")
+    model = secret_scan.learn_models(secret_scan.labelled_samples(docs))
+    found = secret_scan.find_secrets(docs, model)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, secret_scan.KNOWN_FORMS), F.sha2(places(F.col("known")), 256).alias("base_sha256"),
+                        places(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings with equal labels and a cosine of at least 0.93, grouped."""
+    return vectors.near_duplicate_vectors(_table(spark, root, "embeddings"), 0.93)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Defects of each document, and whether it reads like those labelled good."""
+    trusted = _table(spark, root, "labels").where("quality = 1")
+    return quality.judge(_table(spark, root, "documents"), trusted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose sets of two-word shingles are at least 80 % alike, grouped."""
     return minhash.near_duplicates(_table(spark, root, "documents"), width=2, percent=80)
 
 
+def stored_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token shards; return place, length and checksum of each as read back."""
+    path = work_path(spark, "tokens")
+    token_store.write_shards(_table(spark, root, "documents"), path, token_store.read_definition(tokenizers))
+    return token_store.read_documents(spark, path)
+
+
+#: Sites with a verdict of their own.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used: by the rule for its site, or by unwanted words in its host."""
+    rules = [url_rules.site_rule(site, verdict) for site, verdict in SITE_RULES.items()]
+    rules += map(url_rules.word_rule, url_rules.UNWANTED_WORDS)
+    found = url_rules.judge_urls(_table(spark, root, "pages"), rules)
+    own = F.when(F.col("rule").isin(*SITE_RULES), F.col("rule"))
+    return found.select("page_id", "host", "path", own.alias("rule"), "verdict", F.col("rule").alias("decided_by"))
+
+
 def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents with every passage removed that an earlier document has."""
     return line_dedup.remove_shared_passages(_table(spark, root, "documents").select("doc_id", "text"))

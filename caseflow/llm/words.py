@@ -24,6 +24,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
+_NEWLINE = 0x0A
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +37,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_LINE_VALUE = _BYTE_VALUE.copy()
+_LINE_VALUE[_NEWLINE] = 0
 _BYTE_VALUE[_SPACE] = 0
 
 
@@ -47,7 +51,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of a column as (first row, bytes, offsets), a chunk at a time.
 
     A null text counts as empty."""
@@ -62,7 +66,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(n, max(last, first + 1))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
@@ -80,6 +84,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of the bytes of each text are flagged."""
+    return np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SPACE[data]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False
                 ) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, position of each text's first word); the second has
@@ -97,9 +111,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False
 def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash of each line, its number of words, position of each text's first line).
 
-    Lines are separated by U+000A; every text has one more line than separators. Equal
-    lines have equal hashes; white space at a line's end doesn't count."""
-    breaks = np.flatnonzero(data == 0x0A)
+    Lines are separated by U+000A; every text has one more line than separators."""
+    breaks = np.flatnonzero(data == _NEWLINE)
     counts = np.diff(np.searchsorted(breaks, offsets)) + 1
     firsts = np.concatenate([[0], np.cumsum(counts)])
     starts = np.empty(firsts[-1], np.int64)
@@ -108,7 +121,7 @@ def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     starts[at_first] = offsets[:-1]
     starts[~at_first] = breaks + 1
     up, down = _powers(1 << int(len(data) + 1).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * up[:len(data)])])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LINE_VALUE[data] * up[:len(data)])])
     ends = np.append(starts[1:], len(data))
     words = np.diff(np.searchsorted(word_starts(data, offsets), np.append(starts, len(data))))
     return mix((sums[ends] - sums[starts]) * down[starts]), words, firsts
