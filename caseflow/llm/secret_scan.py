@@ -34,7 +34,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MIN_LOG_RATIO = 12.0
 
 #: Documents that the samples are drawn from, at most.
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 250
 
 _SPAN = "struct<start:int,end:int,place:int,kind:string>"
 
