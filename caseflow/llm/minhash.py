@@ -30,6 +30,9 @@ BANDS, BAND_ROWS = 40, 6
 #: Rounds in which the members of a bucket meet one chosen member each.
 PIVOT_ROUNDS = 3
 
+#: After the first round, that many members of a bucket's largest component are chosen.
+SLICES = 16
+
 
 def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     """Signatures of `size` values, one row for each set; an empty set's are all ones.
@@ -152,19 +155,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     for turn in range(PIVOT_ROUNDS + 1):
         placed = members.withColumn("component", F.col("node")) if groups is None else (
             members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
+        main = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
+                                            F.sum("members").alias("members"), F.count("*").alias("parts")).where("parts > 1"))
         if turn < PIVOT_ROUNDS:
-            pivots = placed.groupBy("bucket").agg(F.min(F.struct(
+            slices = SLICES if turn else 1
+            pivots = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slices)).alias("slice")).agg(F.min(F.struct(
                 F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("b"),
                 F.col("n").alias("n_b"), F.col("component").alias("component_b"))).alias("pivot"))
+            if turn:
+                pivots = pivots.join(main.where(F.col("members") > SLICES), "bucket").where(F.col("pivot.component_b") == F.col("main")).select("bucket", "slice", "pivot")
             pairs = (placed.join(pivots, "bucket")
                      .where((F.col("component") != F.col("pivot.component_b")) & _similar_size("n", "pivot.n_b", percent))
-                     .groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("pivot"))
-                     .select("a", "pivot.b"))
+                     .groupBy(F.col("node").alias("a"), "slice").agg(F.min("pivot").alias("pivot"))
+                     .select("a", "pivot.b").distinct())
         else:
-            sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-            main = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
-                                                F.count("*").alias("parts")).where("parts > 1"))
-            apart = placed.join(main, "bucket")
+            apart = placed.join(main.select("bucket", "main"), "bucket")
             others = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("n_b"),
                                   F.col("component").alias("component_b"), "main")
             pairs = (apart.where("component != main").drop("main").withColumnRenamed("node", "a").join(others, "bucket")
