@@ -66,6 +66,17 @@ class WaveletMatrix:
         below = (np.uint64(1) << (at % _BLOCK).astype(np.uint64)) - np.uint64(1)
         return self._ones[row][at // _BLOCK] + np.bitwise_count(self.planes[row][at // _BLOCK] & below)
 
+    def unpack(self) -> np.ndarray:
+        """All values, put back in order from the lowest plane up."""
+        values = np.zeros(self.length, np.int32)
+        for row in range(len(self.planes) - 1, -1, -1):
+            bits = np.unpackbits(self.planes[row].view(np.uint8), count=self.length, bitorder="little").view(bool)
+            zeros = int(self.zeros[row])
+            values[zeros:] += 1 << (len(self.planes) - 1 - row)
+            sorted_by_bit, values = values, np.empty_like(values)
+            values[~bits], values[bits] = sorted_by_bit[:zeros], sorted_by_bit[zeros:]
+        return values
+
     def read(self, start: int, end: int) -> np.ndarray:
         """The values at the positions from `start` up to `end`."""
         at, values = np.arange(start, end), np.zeros(end - start, np.int64)
@@ -115,8 +126,9 @@ class WordTokenizer:
     """A tokenizer that drops white space, run once for each distinct word.
 
     White space never joins or splits tokens in such a tokenizer, so the ids of a text are
-    those of its words. Distinct words go to the tokenizer together, with a token between them
-    that no word holds."""
+    those of its words. A full stop or comma after a Latin letter or digit is a token of its own,
+    and case is ignored, so that most forms of a word share its ids. Distinct words go to the
+    tokenizer together, with a token between them that no word holds."""
 
     def __init__(self, definition: str, separator: str = "<|startoftext|>") -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -139,6 +151,29 @@ class WordTokenizer:
                 found[word] = ids[start:end].tobytes()
         return found
 
+    @staticmethod
+    def _stem(word: bytes) -> tuple[bytes, bytes]:
+        """A word without its last full stop or comma and, if it is plain ASCII, in lower case; and what was cut off."""
+        end = b""
+        if word[-1:] in (b".", b",") and len(word) > 1:
+            before = word[-3:-1].decode(errors="ignore")[-1:]
+            if before < "\u0250" and before.isalnum() and word[-2:-1].isalnum() | (word[-2] > 0x7F):
+                word, end = word[:-1], word[-1:]
+        return (word.lower() if word.isascii() and b"<|" not in word else word), end
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as 32-bit integers."""
+        known = self._known
+        stems = {w: self._stem(w) for w in words if w not in known}
+        fresh = self._learn(list({part for stem in stems.values() for part in stem if part and part not in known}))
+        fresh[b""] = b""
+        whole = {w: b"".join(fresh[part] if part in fresh else known[part] for part in stem) for w, stem in stems.items()}
+        ids = [whole[w] if w in whole else known[w] for w in words]
+        if len(known) < CACHED_WORDS:
+            known.update(whole)
+            known.update(fresh)
+        return ids
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each closed by end_id; number of ids of each text)."""
         hashes, firsts = word_hashes(data, offsets)
@@ -149,10 +184,7 @@ class WordTokenizer:
         ends = np.minimum(stops[np.searchsorted(stops, starts[sample])], edges[sample + 1])
         raw = data.tobytes()
         words = [raw[a:b] for a, b in zip(starts[sample].tolist(), ends.tolist(), strict=True)]
-        fresh = self._learn([w for w in words if w not in self._known])
-        parts = [self._known[w] if w in self._known else fresh[w] for w in words]
-        if len(self._known) < CACHED_WORDS:
-            self._known.update(fresh)
+        parts = self._ids(words)
         parts.append(np.int32(end_id).tobytes())
         ids, sizes = np.frombuffer(b"".join(parts), np.int32), np.array([len(p) // 4 for p in parts])
         which = np.insert(which, firsts[1:], len(parts) - 1)
@@ -222,8 +254,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 start, doc_ids, lengths, data = (batch.column(i)[row] for i in range(4))
-                ids = WaveletMatrix.from_bytes(data.as_py())
-                ids = ids.read(0, ids.length).astype("<u4")
+                ids = WaveletMatrix.from_bytes(data.as_py()).unpack().astype("<u4")
                 lengths = lengths.values.to_numpy()
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
