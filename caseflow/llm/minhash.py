@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ from caseflow.llm.words import mix, shingle_sets, text_chunks
 #: 40 bands of 6 values: a pair at similarity 0.8 shares no band once in 200,000.
 BANDS, BAND_ROWS = 40, 6
 
+#: 64-bit words that hold two bits of each signature value.
+DIGEST_WORDS = 8
+
 #: Rounds in which the members of a bucket meet one chosen member each.
 PIVOT_ROUNDS = 3
 
@@ -69,17 +73,30 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
+def _digests(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each value of the signatures, as two rows of bits in 64-bit words."""
+    mixed, half = mix(signature), DIGEST_WORDS // 2
+    out = np.zeros((len(signature), DIGEST_WORDS), np.uint64)
+    for i in (0, 1):
+        bits = np.packbits((mixed >> np.uint64(i)) & np.uint64(1) == 1, axis=1)
+        out.view(np.uint8)[:, i * half * 8:i * half * 8 + bits.shape[1]] = bits
+    return out
+
+
 def _sketches(width: int):
     seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key_a", pa.int64()),
-                        ("key_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
+                        ("key_b", pa.int64()), ("bands", pa.list_(pa.int64())),
+                        ("digest", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).cast(pa.int64())
             for first, data, offsets in text_chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
-                signature = super_minhash(sets, BANDS * BAND_ROWS).reshape(len(sets), BANDS, BAND_ROWS)
+                signature = super_minhash(sets, BANDS * BAND_ROWS)
+                digest = _digests(signature)
+                signature = signature.reshape(len(sets), BANDS, BAND_ROWS)
                 bands = np.tile(seeds, (len(sets), 1))
                 for i in range(BAND_ROWS):
                     bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, i])
@@ -87,8 +104,8 @@ def _sketches(width: int):
                                     np.uint64, len(sets)).view(np.int64) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, keys),
-                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32),
-                                             bands.reshape(-1).view(np.int64))], schema=schema)
+                    *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.reshape(-1).view(np.int64))
+                      for x in (bands, digest))], schema=schema)
 
     return sketch
 
@@ -123,6 +140,18 @@ def _similar_size(a: Column | str, b: Column | str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _looks_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two digests differ in no more places than similar enough sets do.
+
+    Unequal values have unequal digests three times in four. Of pairs exactly at the limit, one in
+    30,000 differs by four standard deviations more than expected."""
+    size, rate = BANDS * BAND_ROWS, 0.75 * (1 - percent / 100)
+    half = DIGEST_WORDS // 2
+    apart = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(DIGEST_WORDS)]
+    differing = sum(F.bit_count(apart[i].bitwiseOR(apart[i + half])) for i in range(half))
+    return differing <= size * rate + 4 * math.sqrt(size * rate * (1 - rate))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -134,15 +163,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shingles and no links. A row without doc_id can't be named by a link: its component_id
     is null and it is kept. Rows that repeat a doc_id count as one document.
 
-    Equal sets are collapsed first. In each of three rounds, every member of a bucket
-    is compared with one randomly chosen member, and buckets whose members are all
-    connected are done. Whatever is then still apart in a bucket is compared in full,
-    so no pair that shares a bucket goes unseen."""
+    Equal sets are collapsed first. In three rounds, the members of a bucket are compared
+    with a few randomly chosen members, and buckets whose members are all connected are
+    done. Of what is then still apart in a bucket, every pair whose signatures look similar
+    enough is compared."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sketches = written(docs.mapInArrow(
-        _sketches(width), "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"), "sketches")
+        _sketches(width), "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>, digest array<bigint>"),
+        "sketches")
     classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "key_a", "key_b")
-               .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("node")))
+               .agg(F.first("bands").alias("bands"), F.first("digest").alias("digest"), F.min("doc_id").alias("node")))
     classes = written(classes, "classes")
     banded = classes.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
@@ -170,16 +200,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .groupBy(F.col("node").alias("a"), "slice").agg(F.min("pivot").alias("pivot"))
                      .select("a", "pivot.b").distinct())
         else:
-            apart = placed.join(main.select("bucket", "main"), "bucket")
-            others = apart.select("bucket", F.col("node").alias("b"), F.col("n").alias("n_b"),
-                                  F.col("component").alias("component_b"), "main")
-            pairs = (apart.where("component != main").drop("main").withColumnRenamed("node", "a").join(others, "bucket")
+            apart = (placed.join(main.select("bucket", "main"), "bucket")
+                     .join(classes.select("node", "digest"), "node"))
+            others = apart.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "digest")))
+            pairs = (apart.where("component != main").drop("main").join(others, "bucket")
                      .where((F.col("component") != F.col("component_b")) & _similar_size("n", "n_b", percent)
-                            & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-                     .select("a", "b").distinct())
+                            & ((F.col("component_b") == F.col("main")) | (F.col("node") < F.col("node_b")))
+                            & _looks_similar("digest", "digest_b", percent))
+                     .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
         found = written(_confirmed(pairs, sets, percent), "links")
         groups = connected_components(found if groups is None else groups.union(found))
-    same = (sketches.join(classes.drop("bands"), ["n_shingles", "key_a", "key_b"])
+    same = (sketches.join(classes.drop("bands", "digest"), ["n_shingles", "key_a", "key_b"])
             .where("doc_id != node").select("doc_id", "node"))
     groups = connected_components(groups.union(same))
     return (sketches.select("doc_id", "n_shingles")
