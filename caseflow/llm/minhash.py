@@ -13,9 +13,9 @@ compared on their whole sets and joined by union-find.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
