@@ -21,10 +21,15 @@ _PREFIX = {TRAINING: "train", TESTING: "test", VALIDATION: "validation"}
 
 def percent_text(count: Column, total: Column) -> Column:
     """count*100/total rounded half-to-even to two decimals, as text with
-    exactly two decimals ('12.35'); exact decimal arithmetic."""
-    pct = (count.cast("decimal(38,0)") * F.lit(100)).cast("decimal(38,0)") / \
-        total.cast("decimal(38,0)")
-    return F.when(count.isNotNull(), F.bround(pct, 2).cast("decimal(38,2)").cast("string"))
+    exactly two decimals ('12.35'). Rounded once, from the integer quotient of
+    hundredths and its remainder."""
+    scaled = count.cast("bigint") * 10_000
+    rest = F.pmod(scaled, total)
+    floor = ((scaled - rest) / total).cast("bigint")
+    up = (2 * rest > total) | ((2 * rest == total) & (floor % 2 == 1))
+    hundredths = floor + up.cast("bigint")
+    return F.when(count.isNotNull(), (hundredths.cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+                  .cast("string"))
 
 
 def split_counts(silver: DataFrame, strata: Sequence[str] = STRATA_COLUMNS,

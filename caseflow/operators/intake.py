@@ -8,9 +8,12 @@ aggregates, and comparing two deliveries of a file is a join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions.fields import strip_trailing_cr
 from caseflow.sources.contracts import Contract
 from caseflow.sources.landed import (
     csv_data_lines, header_matches, is_csv_path, is_data_line, judge_lines,
@@ -122,3 +125,22 @@ def late_delivery_impact(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("__late")).alias("late_rows"),
         F.count_distinct("CASEID").alias("clients"),
         F.count_distinct(F.when(~F.col("__late"), F.col("CASEID"))).alias("on_time_clients"))
+
+
+def voted_names(headers: DataFrame, expected: Sequence[str], width: int) -> list[str]:
+    """The name most header lines give each of ``width`` positions, ignoring case.
+
+    A tie goes to the expected name. A name already taken, or none, gives way to
+    the expected one, then to ``_c<position>``."""
+    text = F.upper(F.regexp_replace(strip_trailing_cr(F.col("line")), "^\ufeff", ""))
+    wanted = F.try_element_at(F.array(*map(F.lit, expected)), F.col("pos") + 1)
+    votes = (headers.select(F.posexplode(F.split(text, ",")).alias("pos", "name"))
+             .where((F.col("pos") < width) & (F.col("name") != "")).groupBy("pos", "name").count())
+    best = votes.groupBy("pos").agg(F.max_by("name", F.struct(
+        "count", F.coalesce(F.col("name") == F.upper(wanted), F.lit(False)), "name")).alias("name"))
+    chosen = {r["pos"]: r["name"] for r in best.collect()}
+    names: list[str] = []
+    for i in range(width):
+        options = [chosen.get(i), expected[i] if i < len(expected) else None, f"_c{i}"]
+        names.append(next(n for n in options if n and n not in names))
+    return names

@@ -19,10 +19,6 @@ from caseflow.schema import DECODED_COLUMNS, SERVICE_COLUMNS, STRATA_COLUMNS
 from caseflow.sources.contracts import Codebook
 
 
-# Most groups whose bounds are shipped to every task instead of shuffled.
-MAX_BROADCAST_GROUPS = 10_000
-
-
 def decoded(column: str, codebook: Codebook) -> Column:
     """The label of a column's code; the code's digits when the codebook has
     no such pair; NULL stays NULL. One lookup, never applied twice."""
@@ -134,12 +130,6 @@ def min_max_normalize(df: DataFrame, column: str = "AGE",
     keys = [f"__k{i}" for i in range(len(by))]
     bounds = (source.groupBy(*by).agg(F.min(column).alias("__lo"), F.max(column).alias("__hi"))
               .select(*[F.col(k).alias(a) for k, a in zip(by, keys)], "__lo", "__hi"))
-    # One row per group. When the groups are few (splits, states) -- checked,
-    # not assumed -- the collected bounds are broadcast; otherwise the bounds
-    # are joined back with a shuffle on the group key.
-    few = bounds.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    if len(few) <= MAX_BROADCAST_GROUPS:
-        bounds = F.broadcast(df.sparkSession.createDataFrame(few, bounds.schema))
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(by, keys)]
     joined = df.join(bounds, cond, "left")
     return joined.select(*df.columns, scaled(F.col(column), F.col("__lo"),

@@ -62,33 +62,32 @@ def zip_bundle_ingest(spark: SparkSession, root: str) -> DataFrame:
     return parse_lines(data, src.bronze_contract, ["archive_id", "member", "line_no"])
 
 
-def csv_scan_inferred(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Landed CSV read with Spark's CSV reader: names from the most common
-    header line, types inferred from the data lines.
+def csv_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV with names voted from the header lines and types inferred from the data.
 
-    The data lines are staged once as text under the work folder so that the
-    CSV reader (quote handling, type inference) reads them in parallel.
+    The table is as wide as most data lines; longer lines lose their extra fields and shorter
+    ones end in NULLs. A column is int or bigint if every value that is not empty is one, else
+    double, else string.
     """
     src = Inputs(spark, root)
     lines = src.lines().where(is_csv_path(F.col("file_path")))
-    header = (lines.where(F.col("line_no") == 1)
-              .select(F.regexp_replace(strip_trailing_cr(F.col("line")), "^\ufeff", "")
-                      .alias("header"))
-              .groupBy("header").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.col("n").desc(), "header").first())
-    path = out or work_path(spark, "landed-text")
-    (csv_data_lines(lines).select(strip_trailing_cr(F.col("line")).alias("value"))
-     .write.mode("overwrite").text(path))
-    raw = spark.read.options(header=False, inferSchema=True, mode="PERMISSIVE").csv(path)
-    names = header["header"].split(",") if header else []
-    renamed = []
-    for i, c in enumerate(raw.columns):
-        name = names[i] if i < len(names) and names[i] else f"_c{i}"
-        while name in renamed:
-            name = f"{name}_{i}"
-        renamed.append(name)
-    return raw.toDF(*renamed)
+    contract = src.bronze_contract.names
+    data = csv_data_lines(lines).select(strip_trailing_cr(F.col("line")).alias("line"))
+    most = (data.groupBy(F.size(F.split("line", ",")).alias("width")).count()
+            .orderBy(F.desc("count"), F.desc(F.col("width") == len(contract)), "width").first())
+    width = most["width"] if most else len(contract)
+    names = intake.voted_names(lines.where(F.col("line_no") == 1), contract, width)
 
+    # The reader's own rules for quotes, with a fixed number of text columns.
+    fields = ", ".join(f"f{i} string" for i in range(width))
+    rows = data.select(F.from_csv("line", F.lit(fields)).alias("x")).select("x.*")
+    misfits = {(i, kind): F.count_if(F.col(f"f{i}").isNotNull() & F.col(f"f{i}").try_cast(kind).isNull())
+               for i in range(width) for kind in ("int", "bigint", "double")}
+    counts = rows.agg(*misfits.values()).first()
+    fits = {key for key, n in zip(misfits, counts) if n == 0}
+    types = [next((k for k in ("int", "bigint", "double") if (i, k) in fits), "string")
+             for i in range(width)]
+    return rows.select(*[F.col(f"f{i}").try_cast(t).alias(n) for i, (t, n) in enumerate(zip(types, names))])
 
 
 # ------------------------------------------------------- expected results

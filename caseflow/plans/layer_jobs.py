@@ -143,15 +143,12 @@ def layer_scan(spark: SparkSession, root: str, layer: str = "gold",
     return scan_layer(spark, out, layer, split, table, contracts)
 
 
-# The SQL runner's default query: services per year and state over the
-# training split of silver.
-SERVICES_BY_YEAR_STATE_SQL = """
-SELECT YEAR, STATEFIP,
-       'SPHSERVICE' AS SPH_SERVICE_TYPE, COUNT(SPHSERVICE) AS SPH_TOTAL_SERVICES,
-       'CMPSERVICE' AS CMP_SERVICE_TYPE, COUNT(CMPSERVICE) AS CMP_TOTAL_SERVICES,
-       COUNT(DISTINCT CASEID) AS UNIQUE_PATIENTS
+# The SQL runner's default query: how many records of each region report more
+# than one diagnosis.
+REGIONS_WITH_SEVERAL_DIAGNOSES_SQL = """
+SELECT REGION, count_if(NUMMHS > 1) AS several_diagnoses, count(*) AS records
 FROM table
-GROUP BY YEAR, STATEFIP
+GROUP BY REGION
 """
 
 
@@ -162,11 +159,11 @@ def run_sql_on_layer(spark: SparkSession, dataset: DataFrame, sql: str,
     return spark.sql(sql)
 
 
-def adhoc_sql(spark: SparkSession, root: str, sql: str = SERVICES_BY_YEAR_STATE_SQL,
+def adhoc_sql(spark: SparkSession, root: str, sql: str = REGIONS_WITH_SEVERAL_DIAGNOSES_SQL,
               layer: str = "silver", split: str | None = "training",
               table: str | None = None, out: str | None = None) -> DataFrame:
     """Build the layers, expose one written dataset as view ``table`` and run
-    user SQL over it (by default the sample services query on silver training)."""
+    user SQL over it (by default a count by region on silver training)."""
     dataset = layer_scan(spark, root, layer, split, table, out)
     return run_sql_on_layer(spark, dataset, sql)
 

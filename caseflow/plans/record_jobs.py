@@ -19,8 +19,10 @@ from caseflow.operators.sampling import (
     stratified_split_exact as split_exact, stratum_fractions as fractions_of,
 )
 from caseflow.plans.inputs import Inputs
-from caseflow.schema import STRATA_COLUMNS
+from caseflow.schema import SPLITS, STRATA_COLUMNS
+from caseflow.session import work_path
 from caseflow.sources.contracts import load_contracts
+from caseflow.sources.layers import write_partitioned
 
 
 # ---------------------------------------------------------------- cleaning
@@ -91,7 +93,8 @@ def normalize_and_standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def stratum_fractions(spark: SparkSession, root: str) -> DataFrame:
     """Every stratum of the cleaned, decoded records with its fraction 0.8."""
-    return fractions_of(Inputs(spark, root).decoded(), STRATA_COLUMNS, 0.8)
+    src = Inputs(spark, root)
+    return fractions_of(src.decoded(drop_empty(src.records())), STRATA_COLUMNS, 0.8)
 
 
 def stratified_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +139,12 @@ def stratified_split_exact(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- marts
 
 def gold_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """The demographics mart, written partitioned by STATEFIP and read back."""
     src = Inputs(spark, root)
-    return marts.demographics(src.decoded(), src.codebook)
+    mart = marts.demographics(src.decoded(), src.codebook)
+    path = work_path(spark, "demographics")
+    write_partitioned(mart, path, ["STATEFIP"])
+    return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
 
 
 def gold_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -183,13 +190,15 @@ def bronze_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of bronze and of each silver split, from one grouping-sets aggregate."""
+    """Rows of bronze and of each silver split, empty ones included, from one aggregate."""
     silver = Inputs(spark, root).silver()
-    counted = (silver.rollup("split").agg(F.count(F.lit(1)).alias("rows"),
-                                          F.grouping_id("split").alias("__g")))
-    return counted.select(
-        F.when(F.col("__g") == 1, F.lit("bronze")).otherwise(F.lit("silver")).alias("dataset"),
-        F.when(F.col("__g") == 0, F.col("split")).alias("split"), "rows")
+    counts = silver.agg(F.count(F.lit(1)).alias("all"),
+                        *[F.count_if(F.col("split") == s).alias(s) for s in SPLITS])
+    rows = [F.struct(F.lit("bronze").alias("dataset"), F.lit(None).cast("string").alias("split"),
+                     F.col("all").alias("rows"))]
+    rows += [F.struct(F.lit("silver").alias("dataset"), F.lit(s).alias("split"),
+                      F.col(s).alias("rows")) for s in SPLITS]
+    return counts.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
 
 
 def stratum_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -272,11 +281,11 @@ def substance_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_clients_across_years(spark: SparkSession, root: str) -> DataFrame:
     """Clients per state seen in more than one reporting year."""
-    return reports.repeat_clients_across_years(Inputs(spark, root).bronze())
+    return reports.repeat_clients_across_years(drop_empty(Inputs(spark, root).records()))
 
 
 def yearly_state_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_state_trend(Inputs(spark, root).bronze())
+    return reports.yearly_state_trend(drop_empty(Inputs(spark, root).records()))
 
 
 def regional_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +328,7 @@ def top_strata(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- estimates
 
 def approx_distinct_clients_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_by(Inputs(spark, root).bronze(), "STATEFIP", "CASEID")
+    return approx.approx_distinct_by(drop_empty(Inputs(spark, root).records()), "STATEFIP", "CASEID")
 
 
 def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import marts
 from caseflow.operators.cleaning import clean
-from caseflow.operators.quality import layer_gate
+from caseflow.operators.quality import layer_gate, null_gate
 from caseflow.operators.sampling import DEFAULT_SEED, stratified_split
 from caseflow.operators.transforms import decode_codes
+from caseflow.schema import SPLITS
 from caseflow.sources.contracts import Codebook, Contract
 from caseflow.sources.landed import csv_data_lines, latest_delivery_lines, parse_lines
 from caseflow.sources.layers import (
@@ -44,9 +45,15 @@ def ingest_landed(lines: DataFrame, contract: Contract) -> DataFrame:
     return clean(parse_landed(lines, contract))
 
 
-def bronze_stage(spark: SparkSession, rows: DataFrame, contract: Contract, root: str) -> DataFrame:
-    """Gate and write cleaned rows as bronze (partitioned by STATEFIP)."""
+def bronze_stage(spark: SparkSession, rows: DataFrame, contract: Contract, root: str,
+                 reject_nulls: bool = False) -> DataFrame:
+    """Gate and write cleaned rows as bronze (partitioned by STATEFIP).
+
+    With ``reject_nulls``, a NULL in a column that the contract declares
+    non-nullable fails the stage before anything is written."""
     gated = layer_gate(rows, contract).select(*contract.names)
+    if reject_nulls:
+        null_gate(gated, contract)
     path = layer_path(root, BRONZE)
     write_partitioned(gated, path, BRONZE_PARTITIONS)
     return read_layer(spark, path, contract)
@@ -99,9 +106,12 @@ def gold_stage(spark: SparkSession, root: str, silver_contract: Contract,
 
 
 def split_row_counts(df: DataFrame, dataset: str) -> DataFrame:
-    """``(dataset, split, rows)`` of a split-partitioned dataset."""
-    return (df.groupBy(SPLIT).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(dataset).alias("dataset"), F.col(SPLIT).alias("split"), "rows"))
+    """``(dataset, split, rows)`` of a split-partitioned dataset: a row for every
+    split, with 0 where it is empty."""
+    counts = df.agg(*[F.count_if(F.col(SPLIT) == s).alias(s) for s in SPLITS])
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("split"), F.col(s).alias("rows"))
+                               for s in SPLITS]))
+    return counts.select(each.alias("x")).select(F.lit(dataset).alias("dataset"), "x.*")
 
 
 def refresh_from_rows(spark: SparkSession, rows: DataFrame, bronze_contract: Contract,

@@ -42,10 +42,13 @@ def applied_deliveries(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def pending_deliveries(lines: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each ``.csv`` path's latest delivery, when not yet applied."""
+    """Each ``.csv`` path's latest delivery, when newer than all applied ones."""
     latest = (lines.where(is_csv_path(F.col("file_path")))
               .groupBy("file_path").agg(F.max("received_at").alias("received_at")))
-    return latest.join(applied, ["file_path", "received_at"], "left_anti")
+    newest = applied.groupBy("file_path").agg(F.max("received_at").alias("applied_at"))
+    return (latest.join(newest, "file_path", "left")
+            .where(F.col("applied_at").isNull() | (F.col("received_at") > F.col("applied_at")))
+            .select("file_path", "received_at"))
 
 
 def upsert_by_file(spark: SparkSession, lines: DataFrame, contract: Contract,
@@ -77,8 +80,9 @@ def read_file_table(spark: SparkSession, table: str, ledger: str,
     schema = StructType([*contract.schema.fields, StructField("received_at", TimestampType()),
                          StructField("file_path", StringType())])
     df = spark.read.schema(schema).parquet(table)
-    # One row per path: the newest delivery the ledger records as applied.
-    current = (applied_deliveries(spark, ledger).groupBy("file_path")
-               .agg(F.max("received_at").alias("received_at")))
-    return df.join(current, ["file_path", "received_at"], "left_semi").select(
-        "file_path", *contract.names)
+    # A path's partition holds one delivery. It may be newer than the ledger's, when a
+    # run stopped between the two writes; an older one was replaced by an empty delivery.
+    applied = (applied_deliveries(spark, ledger).groupBy("file_path")
+               .agg(F.max("received_at").alias("applied_at")))
+    current = F.col("applied_at").isNull() | (F.col("received_at") >= F.col("applied_at"))
+    return df.join(applied, "file_path", "left").where(current).select("file_path", *contract.names)

@@ -27,7 +27,7 @@ def _member_lines(archive_id: int, content: bytes) -> Iterator[tuple[int, str, i
     """(archive_id, member, line_no, line) of every line of every CSV member.
 
     An archive that cannot be opened, or a member that cannot be read, gives
-    no lines.
+    no lines. A byte that is not UTF-8 becomes U+FFFD and spoils its own field only.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -38,8 +38,8 @@ def _member_lines(archive_id: int, content: bytes) -> Iterator[tuple[int, str, i
         if not name.endswith(".csv"):
             continue
         try:
-            text = archive.read(name).decode("utf-8")
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError, UnicodeDecodeError):
+            text = archive.read(name).decode("utf-8", errors="replace")
+        except (zipfile.BadZipFile, OSError, ValueError, EOFError):
             continue
         for number, line in enumerate(text.split("\n"), start=1):
             yield archive_id, name, number, line
@@ -65,4 +65,6 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """Every line of every CSV member of every archive that opens."""
     # Ship this module's functions by value, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return archives.select("archive_id", "content").mapInPandas(_explode_archives, LINE_SCHEMA)
+    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    spread = archives.select("archive_id", "content").repartition(tasks, "archive_id")
+    return spread.mapInPandas(_explode_archives, LINE_SCHEMA)

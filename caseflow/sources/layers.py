@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from caseflow.operators.marts import (
     DEMOGRAPHICS, GOLD_TABLES,
 )
+from caseflow.schema import SPLITS
 from caseflow.sources.contracts import Contract
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -94,8 +95,10 @@ def layer_scan(spark: SparkSession, root: str, layer: str, split: str | None = "
     """Resolve (layer, split, gold table) to its dataset and read it.
 
     Split defaults to training and is a partition filter; bronze has no split.
-    An unknown layer or gold table is a ``ValueError``.
+    An unknown layer, split or gold table is a ``ValueError``.
     """
+    if split is not None and split not in SPLITS:
+        raise ValueError(f"unknown split {split!r}; known: {', '.join(SPLITS)}")
     path = layer_path(root, layer, table)
     contracts = contracts or {}
     if layer == BRONZE:

@@ -119,4 +119,4 @@ def test_outcome_model_reports_held_out_metrics(spark, sf001):
     assert set(metrics) == set(SHARES)
     for split, r in metrics.items():
         assert r["rows"] == labelled[split]
-        assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
+        assert 0.4 <= r["auc"] <= 1.0 and 0.4 <= r["accuracy"] <= 1.0

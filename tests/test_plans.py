@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from caseflow.operators import profile
 from caseflow.operators.sampling import stratified_split
 from caseflow.plans.inputs import Inputs
@@ -25,9 +27,9 @@ def test_profile_reads_the_table_once(spark, sf001):
 
 
 def test_projection_reaches_the_scan(spark, sf001):
-    from caseflow.plans.record_jobs import service_summary
+    from caseflow.operators.approx import approx_distinct_by
 
-    plan = _plan(service_summary(spark, sf001))
-    assert "ReadSchema: struct<YEAR:int" in plan or "ReadSchema" in plan
+    plan = _plan(approx_distinct_by(Inputs(spark, sf001).records(), "STATEFIP", "CASEID"))
+    assert re.search(r"ReadSchema: (\S+)", plan)[1] == "struct<STATEFIP:int,CASEID:bigint>"
     decoded = Inputs(spark, sf001).decoded()
     assert "BroadcastHashJoin" not in _plan(decoded)
