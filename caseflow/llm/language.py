@@ -7,7 +7,7 @@ the language with the least total distance wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: N-grams in a profile, and the distance of an n-gram that a profile lacks.
 PROFILE_SIZE = 300
 
+#: Characters whose n-grams are counted at once, about.
+PORTION = 1_000_000
+
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
@@ -51,15 +54,28 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([points[points != _SPACE], pairs, triples[points[1:-1] != _SPACE]])
 
 
+def _portions(texts: Iterable[str], size: int = PORTION) -> Iterator[list[str]]:
+    """The texts in lists of about `size` characters."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text)
+        length += len(text)
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of each language in each batch of (lang, text)."""
     for batch in batches:
-        frame = batch.to_pandas()
-        for lang, texts in frame.groupby("lang")["text"]:
-            grams, counts = np.unique(np.concatenate([ngrams(x) for x in texts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
-                ["lang", "gram", "n"])
+        for lang, texts in batch.to_pandas().groupby("lang")["text"]:
+            for portion in _portions(texts):
+                grams, counts = np.unique(np.concatenate([ngrams(x) for x in portion]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
+                    ["lang", "gram", "n"])
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
