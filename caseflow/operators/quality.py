@@ -97,11 +97,17 @@ def _differs(column: str) -> Column:
     return (F.min(c) != F.max(c)) | mixed_nulls
 
 
-def caseid_conflicts(bronze: DataFrame, id_column: str = "CASEID",
+def caseid_conflicts(records: DataFrame, id_column: str = "CASEID",
                      columns: Sequence[str] = BRONZE_COLUMNS) -> DataFrame:
-    """Ids held by two or more rows, with the columns on which they differ."""
+    """Ids held by two or more different rows, with the columns on which they differ.
+
+    Repeated ids are found from the id column alone; only their rows are read whole,
+    and exact copies among them count once."""
     others = [c for c in columns if c != id_column]
-    grouped = (bronze.where(F.col(id_column).isNotNull()).groupBy(id_column)
+    repeated = (records.groupBy(id_column).agg(F.count(F.lit(1)).alias("__rows"))
+                .where(F.col("__rows") >= 2).select(id_column))
+    rows = records.select(*columns).join(repeated, id_column, "left_semi").dropDuplicates()
+    grouped = (rows.groupBy(id_column)
                .agg(F.count(F.lit(1)).alias("versions"),
                     F.count_distinct("YEAR").alias("years"),
                     *[F.coalesce(_differs(c), F.lit(False)).alias(f"__d_{c}") for c in others])

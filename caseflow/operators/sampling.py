@@ -12,9 +12,9 @@ Exact split (:func:`stratified_split_exact`): per stratum of ``n`` rows the
 pool holds floor or ceil of ``0.8 n`` and validation floor or ceil of ``0.1 m``
 of a pool of ``m``. Rows are ranked by their hash within the stratum without
 ever sorting a whole stratum in one task: a histogram of hash buckets per
-stratum gives every bucket's starting rank, rows in buckets that fall wholly
-inside one segment are assigned directly, and only the (at most two) buckets
-per stratum that straddle a cut are ranked row by row.
+stratum tells which two buckets hold the cuts. Every row is compared with the
+cuts of its stratum, a table of one row per stratum, and only rows in the
+cut buckets themselves are ranked one by one.
 """
 
 from __future__ import annotations
@@ -105,43 +105,40 @@ def stratified_split_exact(df: DataFrame, strata: Sequence[str], seed: int = DEF
     tagged = df.select(*cols,
                        F.shiftrightunsigned(h, low_bits).alias("__b"),
                        h.bitwiseAND(F.lit((1 << low_bits) - 1)).alias("__h"))
-    # Read three times below (histogram, fixed rows, straddling rows):
-    # materialise once in the shared checkpoint folder and cut the lineage.
+    # Read three times below (histogram, settled rows, open rows): materialise once
+    # in the shared checkpoint folder and cut the lineage.
     shared_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
 
     by_stratum = Window.partitionBy(*strata)
     hist = (tagged.groupBy(*strata, "__b").agg(F.count(F.lit(1)).alias("__c"))
-            .withColumn("__before", F.coalesce(
-                F.sum("__c").over(by_stratum.orderBy("__b").rowsBetween(
-                    Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("__n", F.sum("__c").over(by_stratum)))
-    sdraw1 = group_draw(strata, seed)
-    sdraw2 = group_draw(strata, seed + 1)
-    pool = _quota(F.col("__n"), train_fraction, sdraw1)
-    hist = hist.withColumn("__pool", pool)
-    hist = hist.withColumn("__val", _quota(F.col("__pool"), validation_fraction, sdraw2))
-
-    def segment(rank: Column) -> Column:
-        return (F.when(rank < F.col("__val"), F.lit(VALIDATION))
-                .when(rank < F.col("__pool"), F.lit(TRAINING))
-                .otherwise(F.lit(TESTING)))
-
-    first, last = F.col("__before"), F.col("__before") + F.col("__c") - 1
-    hist = hist.withColumn("__fixed", F.when(segment(first) == segment(last), segment(first)))
+            .withColumn("__upto", F.sum("__c").over(by_stratum.orderBy("__b").rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("__n", F.sum("__c").over(by_stratum))
+            .withColumn("__pool", _quota(F.col("__n"), train_fraction, group_draw(strata, seed)))
+            .withColumn("__val", _quota(F.col("__pool"), validation_fraction, group_draw(strata, seed + 1))))
+
+    # The bucket that holds the first row past each quota, and the rows before it.
+    beyond = F.lit(1 << bucket_bits)
+
+    def cut(quota: str) -> list[Column]:
+        past = F.col("__upto") > F.col(quota)
+        return [F.coalesce(F.min(F.when(past, F.col("__b"))), beyond).alias(f"{quota}_b"),
+                F.min(F.when(past, F.col("__upto") - F.col("__c"))).alias(f"{quota}_before")]
 
     keys_h = [f"__s{i}" for i in range(len(strata))]
-    hist = hist.select(*[F.col(s).alias(k) for s, k in zip(strata, keys_h)],
-                       F.col("__b").alias("__hb"), "__before", "__val", "__pool", "__fixed")
-    cond = [F.col(s).eqNullSafe(F.col(k)) for s, k in zip(strata, keys_h)]
-    joined = tagged.join(hist, cond + [F.col("__b") == F.col("__hb")], "inner").select(
-        *cols, "__b", "__h", "__before", "__val", "__pool", "__fixed")
-
-    fixed = joined.where(F.col("__fixed").isNotNull()).select(
-        *cols, F.col("__fixed").alias(name))
-    open_rows = joined.where(F.col("__fixed").isNull())
+    cuts = (hist.groupBy(*strata, "__val", "__pool").agg(*cut("__val"), *cut("__pool"))
+            .withColumnsRenamed(dict(zip(strata, keys_h))))
+    placed = tagged.join(cuts, [F.col(s).eqNullSafe(F.col(k)) for s, k in zip(strata, keys_h)])
+
+    b, val_b, pool_b = F.col("__b"), F.col("__val_b"), F.col("__pool_b")
+    is_open = (b == val_b) | (b == pool_b)
+    settled = placed.where(~is_open).select(*cols, F.when(b < val_b, F.lit(VALIDATION)).when(
+        b < pool_b, F.lit(TRAINING)).otherwise(F.lit(TESTING)).alias(name))
+    before = F.when(b == val_b, F.col("__val_before")).otherwise(F.col("__pool_before"))
     in_bucket = Window.partitionBy(*strata, "__b").orderBy("__h", *keys)
-    ranked = open_rows.withColumn(
-        "__rank", F.col("__before") + F.row_number().over(in_bucket) - 1)
-    straddling = ranked.select(*cols, segment(F.col("__rank")).alias(name))
-    return fixed.unionByName(straddling)
+    ranked = placed.where(is_open).withColumn("__rank", before + F.row_number().over(in_bucket) - 1)
+    rank = F.col("__rank")
+    straddling = ranked.select(*cols, F.when(rank < F.col("__val"), F.lit(VALIDATION)).when(
+        rank < F.col("__pool"), F.lit(TRAINING)).otherwise(F.lit(TESTING)).alias(name))
+    return settled.unionByName(straddling)

@@ -17,6 +17,7 @@ from caseflow.operators.sampling import DEFAULT_SEED, stratified_split
 from caseflow.operators.transforms import decode_codes
 from caseflow.sources.contracts import Codebook, Contract, load_codebook, load_contract
 from caseflow.sources.landed import read_table
+from caseflow.sources.layers import BRONZE, exists, layer_path, read_layer
 
 CASE_RECORDS = "case_records"
 CASE_LINES = "case_lines"
@@ -55,10 +56,20 @@ class Inputs:
     def lines(self) -> DataFrame:
         return self.table(CASE_LINES)
 
-    def bronze(self) -> DataFrame:
-        """Cleaned records: no all-NULL row, exact copies collapsed."""
+    def cleaned(self) -> DataFrame:
+        """Records without all-NULL rows, exact copies collapsed."""
         return clean(self.records())
 
+    def bronze(self) -> DataFrame:
+        """The bronze layer, when the data folder holds a written one; else cleaned records.
+
+        Cleaning compares whole rows. Written once into the data folder, the layer
+        spares every report that shuffle."""
+        path = layer_path(self.root, BRONZE)
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            return read_layer(self.spark, path, self.bronze_contract)
+        return self.cleaned()
+
     def decoded(self, df: DataFrame | None = None) -> DataFrame:
         """Cleaned records with the five stratum columns decoded to labels."""
         return decode_codes(self.bronze() if df is None else df, self.codebook)

@@ -19,6 +19,7 @@ from caseflow.plans.refresh import (
     split_row_counts,
 )
 from caseflow.session import work_path
+from caseflow.sources.landed import read_csv_files
 from caseflow.sources.layers import (
     BRONZE_PARTITIONS, layer_scan as scan_layer, read_layer, write_partitioned,
 )
@@ -32,6 +33,14 @@ def bronze_clean(spark: SparkSession, root: str, out: str | None = None) -> Data
     return bronze_stage(spark, rows, src.bronze_contract, out or work_path(spark, "layers"))
 
 
+def bronze_from_csv(spark: SparkSession, csv: str, root: str, out: str | None = None) -> DataFrame:
+    """Headed CSV files (a file, folder or pattern) into cleaned, written bronze, under the
+    contract in the data folder ``root``."""
+    contract = Inputs(spark, root).bronze_contract
+    return bronze_stage(spark, clean(read_csv_files(spark, csv, contract)), contract,
+                        out or work_path(spark, "layers"))
+
+
 def bronze_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed CSV (latest delivery per path) into cleaned, written bronze."""
     src = Inputs(spark, root)
@@ -43,7 +52,7 @@ def silver_build(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Clean records to bronze, then decode and split into written silver."""
     src = Inputs(spark, root)
     out = out or work_path(spark, "layers")
-    bronze_stage(spark, src.bronze(), src.bronze_contract, out)
+    bronze_stage(spark, src.cleaned(), src.bronze_contract, out)
     return silver_stage(spark, out, src.bronze_contract, src.silver_contract, src.codebook,
                         src.seed)
 
@@ -53,7 +62,7 @@ def gold_build(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     (table, split)."""
     src = Inputs(spark, root)
     out = out or work_path(spark, "layers")
-    bronze_stage(spark, src.bronze(), src.bronze_contract, out)
+    bronze_stage(spark, src.cleaned(), src.bronze_contract, out)
     silver_stage(spark, out, src.bronze_contract, src.silver_contract, src.codebook, src.seed)
     gold = gold_stage(spark, out, src.silver_contract, src.codebook)
     counts = [split_row_counts(df, table) for table, df in gold.items()]
@@ -77,7 +86,7 @@ def partitioned_layer_roundtrip(spark: SparkSession, root: str,
     the contract (types and column order restored)."""
     src = Inputs(spark, root)
     path = out or work_path(spark, "roundtrip")
-    write_partitioned(src.bronze(), path, BRONZE_PARTITIONS)
+    write_partitioned(src.cleaned(), path, BRONZE_PARTITIONS)
     return read_layer(spark, path, src.bronze_contract)
 
 
@@ -97,7 +106,7 @@ def write_by_state(spark: SparkSession, root: str, out: str | None = None) -> Da
     one row per partition written."""
     src = Inputs(spark, root)
     path = out or work_path(spark, "by-state")
-    write_partitioned(src.bronze(), path, BRONZE_PARTITIONS)
+    write_partitioned(src.cleaned(), path, BRONZE_PARTITIONS)
     return _partition_report(read_layer(spark, path, src.bronze_contract), "STATEFIP")
 
 
@@ -106,7 +115,7 @@ def write_flat(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     them back under the bronze contract."""
     src = Inputs(spark, root)
     path = out or work_path(spark, "flat")
-    write_partitioned(src.bronze(), path)
+    write_partitioned(src.cleaned(), path)
     return read_layer(spark, path, src.bronze_contract)
 
 
@@ -115,17 +124,20 @@ def write_auto_partitioned(spark: SparkSession, root: str, out: str | None = Non
     """Write cleaned records partitioned by the advisor's pick (unpartitioned
     when nothing qualifies); one row per partition written."""
     src = Inputs(spark, root)
-    bronze = src.bronze()
     path = out or work_path(spark, "auto")
-    column = pick_partition_column(bronze, threshold)
-    write_partitioned(bronze, path, column)
+    # The advice and the write both read the cleaned rows: clean them once.
+    cleaned = work_path(spark, "cleaned")
+    write_partitioned(src.cleaned(), cleaned)
+    rows = read_layer(spark, cleaned, src.bronze_contract)
+    column = pick_partition_column(rows, threshold)
+    write_partitioned(rows, path, column)
     return _partition_report(read_layer(spark, path, src.bronze_contract), column)
 
 
 def build_layers(spark: SparkSession, root: str, out: str, gold: bool = True) -> Inputs:
     """Write bronze, silver and (optionally) gold from ``case_records``."""
     src = Inputs(spark, root)
-    bronze_stage(spark, src.bronze(), src.bronze_contract, out)
+    bronze_stage(spark, src.cleaned(), src.bronze_contract, out)
     silver_stage(spark, out, src.bronze_contract, src.silver_contract, src.codebook, src.seed)
     if gold:
         gold_stage(spark, out, src.silver_contract, src.codebook)
@@ -159,6 +171,12 @@ def run_sql_on_layer(spark: SparkSession, dataset: DataFrame, sql: str,
     return spark.sql(sql)
 
 
+def sql_on_written_layer(spark: SparkSession, layers: str, sql: str, layer: str = "silver",
+                         split: str | None = "training", table: str | None = None) -> DataFrame:
+    """Run ``sql`` over a dataset of layers written earlier under ``layers``, as view ``table``."""
+    return run_sql_on_layer(spark, scan_layer(spark, layers, layer, split, table), sql)
+
+
 def adhoc_sql(spark: SparkSession, root: str, sql: str = REGIONS_WITH_SEVERAL_DIAGNOSES_SQL,
               layer: str = "silver", split: str | None = "training",
               table: str | None = None, out: str | None = None) -> DataFrame:

@@ -227,7 +227,7 @@ def null_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def caseid_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.caseid_conflicts(Inputs(spark, root).bronze())
+    return quality.caseid_conflicts(Inputs(spark, root).records())
 
 
 def code_domain_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -26,17 +26,13 @@ from caseflow.operators.cleaning import all_null
 from caseflow.session import shared_dir
 from caseflow.sources.contracts import Contract
 from caseflow.sources.landed import csv_data_lines, is_csv_path, parse_lines
+from caseflow.sources.layers import exists
 
 LEDGER_SCHEMA = "file_path string, received_at timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def applied_deliveries(spark: SparkSession, ledger: str) -> DataFrame:
-    if _exists(spark, ledger):
+    if exists(spark, ledger):
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -75,7 +71,7 @@ def read_file_table(spark: SparkSession, table: str, ledger: str,
     """The file-keyed table: file_path, then the contract columns, rows of
     each path's latest applied delivery only."""
     columns = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in contract.schema.fields])
-    if not _exists(spark, table):
+    if not exists(spark, table):
         return spark.createDataFrame([], "file_path string, " + columns)
     schema = StructType([*contract.schema.fields, StructField("received_at", TimestampType()),
                          StructField("file_path", StringType())])

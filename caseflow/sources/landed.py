@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from caseflow.functions.fields import (
     field_at, has_bad_value, is_empty_line, parse_integer, split_fields, strip_trailing_cr,
@@ -31,6 +32,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_csv_files(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
+    """Typed rows of CSV files that each begin with a header line.
+
+    Fields are bound by position; what is no value of its column's type is NULL."""
+    text = StructType([StructField(name, StringType()) for name in contract.names])
+    rows = spark.read.csv(path, schema=text, header=True, enforceSchema=True)
+    return rows.select(*[parse_integer(F.col(f.name), f.dataType).alias(f.name)
+                         for f in contract.schema.fields])
+
+
 def is_csv_path(path: Column) -> Column:
     return path.endswith(".csv")
 

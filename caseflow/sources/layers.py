@@ -33,6 +33,12 @@ BRONZE_PARTITIONS = ("STATEFIP",)
 SILVER_PARTITIONS = (SPLIT, "GENDER", "RACE", "ETHNIC", "MARSTAT", "EMPLOY")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def gold_partitions(table: str) -> tuple[str, ...]:
     return (SPLIT, "STATEFIP") if table == DEMOGRAPHICS else (SPLIT,)
 

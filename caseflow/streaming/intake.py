@@ -37,6 +37,7 @@ from caseflow.operators.cleaning import all_null
 from caseflow.operators.intake import QUARANTINE_COLUMNS, data_year, is_late, quarantine_bad_lines
 from caseflow.sources.contracts import Contract
 from caseflow.sources.landed import csv_data_lines, is_csv_path, is_data_line, parse_lines
+from caseflow.sources.layers import exists
 
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()),
@@ -59,6 +60,10 @@ def read_landed_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -79,13 +84,25 @@ def row_key(columns: Sequence[str]) -> list[Column]:
 def start_bronze_ingest(lines: DataFrame, contract: Contract, bronze: str, checkpoint: str,
                         available_now: bool = True, interval: str | None = None
                         ) -> StreamingQuery:
-    """Append every row not seen before to bronze (partitioned by STATEFIP)."""
+    """Append every row not seen before to bronze (partitioned by STATEFIP).
+
+    The state holds a key for every row ever seen, so it is kept in RocksDB, on disk, for
+    this query alone. A checkpoint remembers its store; one begun with another keeps it."""
     rows = parsed_rows(lines, contract)
     keyed = rows.select(*contract.names, *row_key(contract.names))
     fresh = keyed.dropDuplicates(["__key0", "__key1"]).select(*contract.names)
     writer = (fresh.writeStream.format("parquet").outputMode("append")
               .partitionBy("STATEFIP").option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start(bronze)
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _trigger(writer, available_now, interval).start(bronze)
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def start_quarantine(lines: DataFrame, contract: Contract, quarantine: str, checkpoint: str,
@@ -127,14 +144,9 @@ def start_state_year_counts(lines: DataFrame, contract: Contract, results: str,
     return queries
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def latest_values(spark: SparkSession, path: str, schema: str, value: str) -> DataFrame:
     """Each group's value from the newest batch that updated it."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     updates = spark.read.schema(schema + ", batch_id long").parquet(path)
     return updates.groupBy("YEAR", "STATEFIP").agg(
@@ -196,7 +208,7 @@ DAILY_SCHEMA = ("window_start timestamp, window_end timestamp, deliveries long,
 def daily_arrivals(spark: SparkSession, days: str, arrived: DataFrame | None = None) -> DataFrame:
     """Days emitted by the stream; with ``arrived`` (the lines landed so far)
     also the days still open, computed in batch from those lines."""
-    closed = (spark.read.schema(DAILY_SCHEMA).parquet(days) if _exists(spark, days)
+    closed = (spark.read.schema(DAILY_SCHEMA).parquet(days) if exists(spark, days)
               else spark.createDataFrame([], DAILY_SCHEMA))
     if arrived is None:
         return closed

@@ -91,3 +91,32 @@ def test_bad_byte_spoils_only_its_own_field(spark):
         archive.writestr("data/a.csv", b"h\n1,\xff\n2,3")
     out = archive_lines(spark.createDataFrame([(1, held.getvalue())], "archive_id bigint, content binary"))
     assert sorted(r.line for r in out.collect()) == ["1,�", "2,3", "h"]
+
+
+def test_csv_files_and_sql_on_their_written_layer(spark, sf0001, tmp_path):
+    names = Inputs(spark, sf0001).bronze_contract.names
+    for i, first in enumerate((["2021", "5"], ["20x1", ""])):
+        fields = first + ["1"] * (len(names) - 2)
+        (tmp_path / f"part{i}.csv").write_text(",".join(names) + "\n" + ",".join(fields) + "\n")
+    layers = str(tmp_path / "layers")
+    layer_jobs.bronze_from_csv(spark, str(tmp_path / "*.csv"), sf0001, layers)
+    found = layer_jobs.sql_on_written_layer(
+        spark, layers, f"SELECT {names[0]}, {names[1]}, {names[2]} FROM table", "bronze", None)
+    assert {tuple(r) for r in found.collect()} == {(2021, 5, 1), (None, None, 1)}
+
+
+def test_reports_read_a_written_bronze_layer(spark, three_records):
+    before = {tuple(r) for r in record_jobs.caseid_conflicts(spark, three_records).collect()}
+    assert "bronze" not in "".join(Inputs(spark, three_records).bronze().inputFiles())
+    layer_jobs.bronze_clean(spark, three_records, three_records)
+    layer = Inputs(spark, three_records).bronze()
+    assert all("/bronze/" in f for f in layer.inputFiles())
+    assert "Exchange" not in layer._jdf.queryExecution().executedPlan().toString()
+    assert layer.count() == 3
+    assert {tuple(r) for r in record_jobs.caseid_conflicts(spark, three_records).collect()} == before
+
+
+def test_auto_partitioned_write_keeps_every_row(spark, sf0001):
+    report = layer_jobs.write_auto_partitioned(spark, sf0001).collect()
+    assert len({r.partition_column for r in report}) == 1
+    assert sum(r.rows for r in report) == Inputs(spark, sf0001).cleaned().count()
