@@ -13,7 +13,6 @@ compared on their whole sets and joined by union-find.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +27,6 @@ from caseflow.llm.words import mix, shingle_sets, text_chunks
 #: 40 bands of 6 values: a pair at similarity 0.8 shares no band once in 200,000.
 BANDS, BAND_ROWS = 40, 6
 
-#: 64-bit words that hold two bits of each signature value.
-DIGEST_WORDS = 8
-
 #: Rounds in which the members of a bucket meet one chosen member each.
 PIVOT_ROUNDS = 3
 
@@ -73,21 +69,10 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
-def _digests(signature: np.ndarray) -> np.ndarray:
-    """Two bits of each value of the signatures, as two rows of bits in 64-bit words."""
-    mixed, half = mix(signature), DIGEST_WORDS // 2
-    out = np.zeros((len(signature), DIGEST_WORDS), np.uint64)
-    for i in (0, 1):
-        bits = np.packbits((mixed >> np.uint64(i)) & np.uint64(1) == 1, axis=1)
-        out.view(np.uint8)[:, i * half * 8:i * half * 8 + bits.shape[1]] = bits
-    return out
-
-
 def _sketches(width: int):
     seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key_a", pa.int64()),
-                        ("key_b", pa.int64()), ("bands", pa.list_(pa.int64())),
-                        ("digest", pa.list_(pa.int64()))])
+                        ("key_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +80,6 @@ def _sketches(width: int):
             for first, data, offsets in text_chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, width)
                 signature = super_minhash(sets, BANDS * BAND_ROWS)
-                digest = _digests(signature)
                 signature = signature.reshape(len(sets), BANDS, BAND_ROWS)
                 bands = np.tile(seeds, (len(sets), 1))
                 for i in range(BAND_ROWS):
@@ -104,8 +88,8 @@ def _sketches(width: int):
                                     np.uint64, len(sets)).view(np.int64) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, keys),
-                    *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.reshape(-1).view(np.int64))
-                      for x in (bands, digest))], schema=schema)
+                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.reshape(-1).view(np.int64))],
+                    schema=schema)
 
     return sketch
 
@@ -140,16 +124,44 @@ def _similar_size(a: Column | str, b: Column | str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _looks_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two digests differ in no more places than similar enough sets do.
-
-    Unequal values have unequal digests three times in four. Of pairs exactly at the limit, one in
-    30,000 differs by four standard deviations more than expected."""
-    size, rate = BANDS * BAND_ROWS, 0.75 * (1 - percent / 100)
-    half = DIGEST_WORDS // 2
-    apart = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(DIGEST_WORDS)]
-    differing = sum(F.bit_count(apart[i].bitwiseOR(apart[i + half])) for i in range(half))
-    return differing <= size * rate + 4 * math.sqrt(size * rate * (1 - rate))
+def _pairs_by_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect whatever similar enough sets of a group leave unconnected.
+
+    members: group, node, n (size of its set) and component. Each set is taken as its
+    difference from the group's centre, the shingles that most of a few members hold.
+    Two sets differ in the symmetric difference of these differences, so their sizes tell how
+    many elements two differences must share. If none, the text nearest the centre links
+    both. Otherwise the first elements of both, rare ones first, have one in common."""
+    drawn = (members.where(F.col("component") == F.col("group"))
+             .groupBy("group", F.pmod(F.xxhash64("node"), F.lit(SLICES))).agg(F.min("node").alias("node")).select("group", "node"))
+    held = drawn.join(sets, "node").select("group", F.explode("items").alias("item")).groupBy("group", "item").agg(F.count("*").alias("holders"))
+    centres = (held.join(drawn.groupBy("group").agg(F.count("*").alias("drawn")), "group")
+               .where(2 * F.col("holders") > F.col("drawn")).groupBy("group").agg(F.collect_list("item").alias("centre")))
+    centre = F.coalesce("centre", F.array().cast("array<bigint>"))
+    extra, missing = F.array_except("items", centre), F.array_except(centre, "items")
+    # Sets of sizes n and m are similar enough if apart * (their difference) <= near * (n + m).
+    apart, near = 100 + percent, 100 - percent
+    differences = written(
+        members.join(centres, "group", "left").join(sets, "node")
+        .select("group", "node", "n", "component", F.concat(F.array_sort(extra), F.array_sort(missing)).alias("rest"))
+        .withColumn("gap", apart * F.size("rest") - near * F.col("n")), "differences")
+    nearest = differences.groupBy("group").agg(F.min(F.struct("gap", "node", "component")).alias("nearest"))
+    others = differences.join(nearest, "group").where(F.col("component") != F.col("nearest.component"))
+    is_far = F.col("gap") + F.col("nearest.gap") > 0
+    linked = others.where(~is_far).select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+    far = others.where(is_far).withColumn("least", F.col("nearest.gap"))
+    targets = differences.join(far.groupBy("group").agg(F.min("gap").alias("least")), "group")
+
+    def first_elements(side: DataFrame, suffix: str) -> DataFrame:
+        shared = F.greatest(F.lit(1), F.ceil((F.col("gap") + F.col("least")) / (2 * apart)))
+        length = F.greatest(F.lit(0), F.size("rest") - shared + 1).cast("int")
+        return side.select("group", F.explode(F.slice("rest", F.lit(1), length)).alias("element"), F.size("rest").alias(f"rest{suffix}"),
+                           *(F.col(c).alias(c + suffix) for c in ("node", "n", "component")))
+
+    found = (first_elements(far, "").join(first_elements(targets, "_b"), ["group", "element"])
+             .where((F.col("component") != F.col("component_b")) & _similar_size("n", "n_b", percent)
+                    & (apart * F.abs(F.col("rest") - F.col("rest_b")) <= near * (F.col("n") + F.col("n_b")))))
+    return linked.union(found.select(F.least("node", "node_b"), F.greatest("node", "node_b"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,14 +177,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Equal sets are collapsed first. In three rounds, the members of a bucket are compared
     with a few randomly chosen members, and buckets whose members are all connected are
-    done. Of what is then still apart in a bucket, every pair whose signatures look similar
-    enough is compared."""
+    done. What is then still apart in a bucket is compared where the few shingles in which
+    texts differ from the rest of the bucket allow them to be similar enough."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sketches = written(docs.mapInArrow(
-        _sketches(width), "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>, digest array<bigint>"),
+        _sketches(width), "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"),
         "sketches")
     classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "key_a", "key_b")
-               .agg(F.first("bands").alias("bands"), F.first("digest").alias("digest"), F.min("doc_id").alias("node")))
+               .agg(F.first("bands").alias("bands"), F.min("doc_id").alias("node")))
     classes = written(classes, "classes")
     banded = classes.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
@@ -200,17 +212,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                      .groupBy(F.col("node").alias("a"), "slice").agg(F.min("pivot").alias("pivot"))
                      .select("a", "pivot.b").distinct())
         else:
-            apart = (placed.join(main.select("bucket", "main"), "bucket")
-                     .join(classes.select("node", "digest"), "node"))
-            others = apart.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "digest")))
-            pairs = (apart.where("component != main").drop("main").join(others, "bucket")
-                     .where((F.col("component") != F.col("component_b")) & _similar_size("n", "n_b", percent)
-                            & ((F.col("component_b") == F.col("main")) | (F.col("node") < F.col("node_b")))
-                            & _looks_similar("digest", "digest_b", percent))
-                     .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+            left = placed.join(main.select("bucket", F.col("main").alias("group")), "bucket")
+            pairs = _pairs_by_differences(left.select("group", "node", "n", "component").distinct(), sets, percent)
         found = written(_confirmed(pairs, sets, percent), "links")
         groups = connected_components(found if groups is None else groups.union(found))
-    same = (sketches.join(classes.drop("bands", "digest"), ["n_shingles", "key_a", "key_b"])
+    same = (sketches.join(classes.drop("bands"), ["n_shingles", "key_a", "key_b"])
             .where("doc_id != node").select("doc_id", "node"))
     groups = connected_components(groups.union(same))
     return (sketches.select("doc_id", "n_shingles")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.llm import byte_bpe, language, line_dedup, minhash, mixing, quality, secret_scan, token_store, url_rules, vectors
+from caseflow.llm.graph import UnionFind
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, lang string, source string, size string, kept string"
@@ -54,6 +55,33 @@ def components(nodes, linked) -> dict:
     return root
 
 
+def test_differences_from_a_centre_lose_no_link(spark):
+    """Edited copies of two sets, most of them close to the limit of 0.8, and sets that share little."""
+    draw = random.Random(5)
+    sets = {}
+    for node in range(120):
+        base = set(range(100)) if node % 3 else set(range(50, 170))
+        for _ in range(draw.choice((0, 3, 7, 9, 11, 14, 60))):
+            base.discard(draw.choice(sorted(base)))
+            base.add(draw.choice((draw.randrange(1000, 1040), draw.randrange(10**6))))
+        sets[node] = base
+    table = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "node bigint, items array<bigint>")
+    members = table.select(F.lit(1).cast("bigint").alias("group"), "node", F.size("items").alias("n"),
+                           F.when(F.col("node").isin(1, 2), 1).otherwise(F.col("node")).cast("bigint").alias("component"))
+    wanted, found = UnionFind(), UnionFind()
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    pairs = {tuple(sorted(r)) for r in minhash._pairs_by_differences(members, table, 80).collect()}
+    for a, b in linked:
+        wanted.join(a, b)
+    for a, b in pairs & linked:
+        found.join(a, b)
+    for groups in (wanted, found):
+        groups.join(1, 2)
+    assert [found.find(x) for x in sets] == [wanted.find(x) for x in sets]
+    assert len({wanted.find(x) for x in sets}) > 10
+    assert len(pairs) < len(sets) * (len(sets) - 1) / 4
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
