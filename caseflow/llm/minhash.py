@@ -155,11 +155,15 @@ def _pairs_by_differences(members: DataFrame, sets: DataFrame, percent: int) ->
     def first_elements(side: DataFrame, suffix: str) -> DataFrame:
         shared = F.greatest(F.lit(1), F.ceil((F.col("gap") + F.col("least")) / (2 * apart)))
         length = F.greatest(F.lit(0), F.size("rest") - shared + 1).cast("int")
-        return side.select("group", F.explode(F.slice("rest", F.lit(1), length)).alias("element"), F.size("rest").alias(f"rest{suffix}"),
-                           *(F.col(c).alias(c + suffix) for c in ("node", "n", "component")))
+        return side.select("group", F.posexplode(F.slice("rest", F.lit(1), length)).alias(f"at{suffix}", "element"), F.size("rest").alias(f"rest{suffix}"),
+                           *(F.col(c).alias(c + suffix) for c in ("node", "n", "component", "gap")))
+
+    # From the first element in common on, both must have as many left as they have to share.
+    left = F.least(F.col("rest") - F.col("at"), F.col("rest_b") - F.col("at_b"))
 
     found = (first_elements(far, "").join(first_elements(targets, "_b"), ["group", "element"])
              .where((F.col("component") != F.col("component_b")) & _similar_size("n", "n_b", percent)
+                    & (2 * apart * left >= F.col("gap") + F.col("gap_b"))
                     & (apart * F.abs(F.col("rest") - F.col("rest_b")) <= near * (F.col("n") + F.col("n_b")))))
     return linked.union(found.select(F.least("node", "node_b"), F.greatest("node", "node_b"))).distinct()
 
