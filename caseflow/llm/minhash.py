@@ -143,26 +143,37 @@ def _pairs_by_differences(members: DataFrame, sets: DataFrame, percent: int) ->
     apart, near = 100 + percent, 100 - percent
     differences = written(
         members.join(centres, "group", "left").join(sets, "node")
-        .select("group", "node", "n", "component", F.concat(F.array_sort(extra), F.array_sort(missing)).alias("rest"))
+        .select("group", "node", "n", "component", F.concat(extra, missing).alias("rest"))
         .withColumn("gap", apart * F.size("rest") - near * F.col("n")), "differences")
     nearest = differences.groupBy("group").agg(F.min(F.struct("gap", "node", "component")).alias("nearest"))
-    others = differences.join(nearest, "group").where(F.col("component") != F.col("nearest.component"))
-    is_far = F.col("gap") + F.col("nearest.gap") > 0
-    linked = others.where(~is_far).select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
-    far = others.where(is_far).withColumn("least", F.col("nearest.gap"))
-    targets = differences.join(far.groupBy("group").agg(F.min("gap").alias("least")), "group")
+    placed = (differences.join(nearest, "group").withColumn("other", F.col("component") != F.col("nearest.component"))
+              .withColumn("far", F.col("other") & (F.col("gap") + F.col("nearest.gap") > 0)))
+    linked = placed.where(F.col("other") & ~F.col("far")).select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+
+    # Only groups with far texts go on. An element's place is by how many texts of the group have it.
+    least_far = placed.where("far").groupBy("group").agg(F.min("gap").alias("least_far"))
+    columns = ["group", "node", "n", "component", "gap", "far", "least"]
+    elements = (placed.join(least_far, "group")
+                .withColumn("least", F.when(F.col("far"), F.col("nearest.gap")).otherwise(F.col("least_far")))
+                .select(*columns, F.explode("rest").alias("element")))
+    holders = elements.groupBy("group", "element").agg(F.count("*").alias("holders"))
+    ordered = written(
+        elements.join(holders, ["group", "element"]).groupBy(*columns)
+        .agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("rest"))
+        .withColumn("rest", F.col("rest.element")), "ordered")
 
     def first_elements(side: DataFrame, suffix: str) -> DataFrame:
         shared = F.greatest(F.lit(1), F.ceil((F.col("gap") + F.col("least")) / (2 * apart)))
         length = F.greatest(F.lit(0), F.size("rest") - shared + 1).cast("int")
         return side.select("group", F.posexplode(F.slice("rest", F.lit(1), length)).alias(f"at{suffix}", "element"), F.size("rest").alias(f"rest{suffix}"),
-                           *(F.col(c).alias(c + suffix) for c in ("node", "n", "component", "gap")))
+                           *(F.col(c).alias(c + suffix) for c in ("node", "n", "component", "gap", "far")))
 
     # From the first element in common on, both must have as many left as they have to share.
     left = F.least(F.col("rest") - F.col("at"), F.col("rest_b") - F.col("at_b"))
 
-    found = (first_elements(far, "").join(first_elements(targets, "_b"), ["group", "element"])
+    found = (first_elements(ordered.where("far"), "").join(first_elements(ordered, "_b"), ["group", "element"])
              .where((F.col("component") != F.col("component_b")) & _similar_size("n", "n_b", percent)
+                    & (~F.col("far_b") | (F.col("node") < F.col("node_b")))
                     & (2 * apart * left >= F.col("gap") + F.col("gap_b"))
                     & (apart * F.abs(F.col("rest") - F.col("rest_b")) <= near * (F.col("n") + F.col("n_b")))))
     return linked.union(found.select(F.least("node", "node_b"), F.greatest("node", "node_b"))).distinct()
