@@ -3,37 +3,100 @@
 Every line of some length points to the earliest document that has it. A document is
 aligned with each document its lines point to by patience diff, and the common blocks
 are deleted from the later one, so that each passage stays where it first occurs.
+
+A long passage is also found where it begins or ends inside a line. Every run of
+`PASSAGE_WORDS` words has a mark, the least hash of the short runs in it. Equal runs have equal
+marks, so that only runs whose mark occurs in several documents are compared, by their hashes.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.storage import written
-from caseflow.llm.words import line_table, text_chunks
+from caseflow.llm.words import WORD, line_table, run_hashes, text_chunks, word_hashes
 
 #: A common block goes if it has this many words; a line this long finds partners.
 MIN_WORDS = 8
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("lines", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
+#: A common run of this many words goes wherever it begins and ends. Shorter ones inside
+#: lines are often mere phrases.
+PASSAGE_WORDS = 50
 
+_WORD = re.compile(WORD)
+_LINES = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("lines", pa.list_(pa.int64())),
+                    ("words", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64()))])
+_RUNS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("place", pa.int32()), ("run", pa.int64())])
 
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).cast(pa.int64())
-        for first, data, offsets in text_chunks(batch.column(1)):
-            hashes, words, ends = line_table(data, offsets)
-            ends = pa.array(ends, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, len(offsets) - 1), pa.ListArray.from_arrays(ends, hashes.view(np.int64)),
-                 pa.ListArray.from_arrays(ends, words.astype(np.int32))], schema=_LINES)
+
+def _passage_runs(data: np.ndarray, offsets: np.ndarray, size: int
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of each word, and for each run of `size` words in a text: the text, the run's first word, its mark).
+
+    First words are counted over all texts."""
+    hashes, firsts = word_hashes(data, offsets)
+    counts = np.maximum(np.diff(firsts) - size + 1, 0)
+    text = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(text)) + np.repeat(firsts[:-1] - np.cumsum(counts) + counts, counts)
+    if not len(at):
+        return hashes, text, at, np.zeros(0, np.uint64)
+    short = (size + 1) // 2
+    starts = np.arange(len(hashes) - short + 1)
+    least, width, wanted = run_hashes(hashes, starts, starts + short), 1, size - short + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return hashes, text, at, least[at]
+
+
+def _read_lines(passage_words: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_chunks(batch.column(2)):
+                n = len(offsets) - 1
+                hashes, words, ends = line_table(data, offsets)
+                ends = pa.array(ends, pa.int32())
+                _, text, _, marks = _passage_runs(data, offsets, passage_words)
+                new = np.ones(len(marks), bool)
+                new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
+                mark_ends = pa.array(np.searchsorted(text[new], np.arange(n + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, n), batch.column(1).slice(first, n),
+                     pa.ListArray.from_arrays(ends, hashes.view(np.int64)), pa.ListArray.from_arrays(ends, words.astype(np.int32)),
+                     pa.ListArray.from_arrays(mark_ends, marks[new].view(np.int64))], schema=_LINES)
+
+    return read
+
+
+def _read_runs(passage_words: int):
+    """The runs of each text that have one of its shared marks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, text_ids = (batch.column(i).to_numpy() for i in (0, 1))
+            shared = batch.column(3)
+            for first, data, offsets in text_chunks(batch.column(2)):
+                hashes, text, at, marks = _passage_runs(data, offsets, passage_words)
+                ends = np.searchsorted(text, np.arange(len(offsets)))
+                keep = np.zeros(len(text), bool)
+                for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+                    keep[a:b] = np.isin(marks[a:b].view(np.int64), shared[first + i].values.to_numpy())
+                place = (at - at[ends[text]])[keep]
+                text, at = text[keep], at[keep]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[first + text]), pa.array(text_ids[first + text]), pa.array(place, pa.int32()),
+                     pa.array(run_hashes(hashes, at, at + passage_words).view(np.int64))], schema=_RUNS)
+
+    return read
 
 
 def _increasing(places: list[int]) -> list[int]:
@@ -107,50 +170,115 @@ def common_blocks(a: list[int], words: list[int], b: list[int], min_words: int)
 def _align(min_words: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, ends = [], [], []
-            for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                for start, end in common_blocks(row[1], row[2], row[3], min_words):
+            ids, text_ids, starts, ends = [], [], [], []
+            for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+                for start, end in common_blocks(row[2], row[3], row[4], min_words):
                     ids.append(row[0])
+                    text_ids.append(row[1])
                     starts.append(start)
                     ends.append(end)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *(pa.array(x, pa.int32()) for x in (starts, ends))],
-                ["doc_id", "first", "last"])
+                [*(pa.array(x, pa.int64()) for x in (ids, text_ids)), *(pa.array(x, pa.int32()) for x in (starts, ends))],
+                ["doc_id", "text_id", "first", "last"])
 
     return align
 
 
-def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _without_words(line: str, words: list[tuple[int, int]], gone: list[bool]) -> str:
+    """The line without some of its words and the space after them, or before them at its end."""
+    out, at = [], 0
+    for i, (start, end) in enumerate(words):
+        if gone[i] and not (i and gone[i - 1]):
+            last = next((k for k in range(i, len(words)) if not gone[k]), None)
+            out.append(line[at:start if last is not None or not i else words[i - 1][1]])
+            at = words[-1][1] if last is None else words[last][0]
+    return "".join(out) + line[at:]
+
+
+def without_passages(text: str, blocks: list[tuple[int, int]], runs: list[int], passage_words: int) -> tuple[str, int]:
+    """The text without blocks of lines [start, end) and runs of words, and how many lines went.
+
+    runs: the first word of each. A line that loses all its words goes too."""
+    lines = text.split("\n")
+    whole = np.zeros(len(lines), bool)
+    for start, end in blocks:
+        whole[start:end] = True
+    if not len(runs):
+        left = [x for x, gone in zip(lines, whole.tolist(), strict=True) if not gone]
+        return "\n".join(left), len(lines) - len(left)
+    edges = np.zeros(max(runs) + passage_words + 1, np.int64)
+    edges[runs] += 1
+    edges[np.add(runs, passage_words)] -= 1
+    covered = (np.cumsum(edges) > 0).tolist()
+    left, first = [], 0
+    for line, gone in zip(lines, whole.tolist(), strict=True):
+        words = [m.span() for m in _WORD.finditer(line)]
+        lost = covered[first:first + len(words)]
+        lost += [False] * (len(words) - len(lost))
+        first += len(words)
+        if not gone and not (words and all(lost)):
+            left.append(_without_words(line, words, lost) if any(lost) else line)
+    return "\n".join(left), len(lines) - len(left)
+
+
+def _shared(keys: DataFrame, key: str) -> DataFrame:
+    """(key, owner) of the keys that several documents have; the owner is the earliest."""
+    return (keys.groupBy(key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+            .where("latest > owner").select(key, "owner"))
+
+
+def _repeated_runs(texts: DataFrame, lines: DataFrame, passage_words: int) -> DataFrame:
+    """(doc_id, text_id, runs): first words of the runs of `passage_words` words that an earlier document has."""
+    marks = lines.select("doc_id", "text_id", F.explode("marks").alias("mark"))
+    marks = marks.join(_shared(marks, "mark"), "mark").groupBy("doc_id", "text_id").agg(F.collect_set("mark").alias("marks"))
+    runs = written(texts.join(marks, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "marks")
+                   .mapInArrow(_read_runs(passage_words), "doc_id bigint, text_id bigint, place int, run bigint"), "runs")
+    return (runs.join(_shared(runs, "run"), "run").where("doc_id > owner")
+            .groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("_runs")))
+
+
+def _remover(passage_words: int):
+    @F.pandas_udf("text string, lines bigint")
+    def remove(texts: pd.Series, blocks: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if text is None else
+                without_passages(text, [] if b is None else np.reshape(b, (-1, 2)).tolist(), [] if r is None else r, passage_words)
+                for text, b, r in zip(texts, blocks, runs, strict=True)]
+        return pd.DataFrame(rows, columns=["text", "lines"])
+
+    return remove
+
+
+def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """The documents without the passages that an earlier document has.
 
     docs: doc_id, text and any other columns, which stay as they are. Earlier means a
     smaller doc_id. A passage is a block of whole lines (separated by U+000A) with
-    `min_words` words or more in all. Adds removed_lines (bigint); a column of that name is
-    replaced. A document that is all repeats keeps its row with an empty text. Null and empty
-    texts, and rows without doc_id, stay unchanged; rows that repeat a doc_id are one document
-    and don't shorten each other."""
+    `min_words` words or more in all, or any run of `passage_words` words or more, whatever
+    space is between them. Adds removed_lines (bigint), the lines of which nothing is left; a
+    column of that name is replaced. A document that is all repeats keeps its row with an empty
+    text. Null and empty texts, and rows without doc_id, stay unchanged; rows that repeat a doc_id
+    are one document and don't shorten each other."""
     docs = docs.drop("removed_lines")
-    lines = written(docs.where("doc_id is not null and text is not null")
-                    .select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-                    .mapInArrow(_read_lines, "doc_id bigint, lines array<bigint>, words array<int>"), "lines")
+    text_id = F.xxhash64(F.col("text").cast("string"))
+    texts = (docs.where("doc_id is not null and text is not null")
+             .select(F.col("doc_id").cast("bigint"), text_id.alias("text_id"), F.col("text").cast("string")))
+    lines = written(texts.mapInArrow(_read_lines(passage_words), "doc_id bigint, text_id bigint, lines array<bigint>, "
+                                                                 "words array<int>, marks array<bigint>"), "lines")
     long_lines = (lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("x"))
                   .where(F.col("x.words") >= min_words).select("doc_id", F.col("x.lines").alias("line")))
-    owners = (long_lines.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
-              .where("latest > owner").select("line", "owner"))
-    pairs = long_lines.join(owners, "line").where("doc_id > owner").select("doc_id", "owner").distinct()
+    pairs = long_lines.join(_shared(long_lines, "line"), "line").where("doc_id > owner").select("doc_id", "owner").distinct()
     blocks = (pairs.join(lines, "doc_id")
               .join(lines.select(F.col("doc_id").alias("owner"), F.col("lines").alias("others")), "owner")
-              .select("doc_id", "lines", "words", "others")
-              .mapInArrow(_align(min_words), "doc_id bigint, first int, last int"))
-    removed = blocks.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("_blocks"))
-    removed = removed.withColumnRenamed("doc_id", "_doc_id")
-
-    split = F.split("text", "\n", -1)
-    left = F.filter(split, lambda _, i: ~F.exists("_blocks", lambda b: (i >= b["first"]) & (i < b["last"])))
-    out = (docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-           .withColumn("_left", F.when(F.col("_blocks").isNotNull(), left)))
-    changed = F.col("_left").isNotNull()
+              .select("doc_id", "text_id", "lines", "words", "others")
+              .mapInArrow(_align(min_words), "doc_id bigint, text_id bigint, first int, last int"))
+    blocks = blocks.groupBy("doc_id", "text_id").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("_blocks"))
+    removed = (blocks.join(_repeated_runs(texts, lines, passage_words), ["doc_id", "text_id"], "full")
+               .withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}))
+
+    out = docs.join(removed, (F.col("doc_id") == F.col("_doc_id")) & (text_id == F.col("_text_id")), "left")
+    changed = F.col("_doc_id").isNotNull()
+    out = out.withColumn("_left", _remover(passage_words)(F.when(changed, F.col("text").cast("string")), "_blocks", "_runs"))
     return out.select(
-        *(F.when(changed, F.array_join("_left", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
+        *(F.when(changed, F.col("_left.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
           for c in docs.columns),
-        F.when(changed, F.size(split) - F.size("_left")).otherwise(0).cast("bigint").alias("removed_lines"))
+        F.when(changed, F.col("_left.lines")).otherwise(0).cast("bigint").alias("removed_lines"))

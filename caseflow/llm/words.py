@@ -42,7 +42,7 @@ _LINE_VALUE[_NEWLINE] = 0
 _BYTE_VALUE[_SPACE] = 0
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and their inverses."""
     base = int(_BASE)
@@ -108,6 +108,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False
     return mix(np.add.reduceat(values, starts) * down[starts]), firsts
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run [start, end) of words or lines, given the hash of each."""
+    up, down = _powers(1 << int(len(hashes) + 1).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)])])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def line_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash of each line, its number of words, position of each text's first line).
 

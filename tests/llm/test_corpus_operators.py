@@ -114,6 +114,17 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert [r.text for r in out if r.doc_id is None] == [passage] and len(out) == len(rows)
 
 
+def test_passages_inside_lines_are_removed_to_their_ends(spark):
+    rng = random.Random(8)
+    passage, long, own = sentence(rng, 50, 10**6), sentence(rng, 3000, 10**6), [sentence(rng, 20, 10**6) for _ in range(9)]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]}  {passage}\t{own[3]}\n{own[4]}"),
+            (3, f"{own[5]} {passage.replace(' ', chr(10), 20)}\r\n{own[6]}"), (4, f"{own[7]} {' '.join(passage.split()[1:])} {own[8]}"),
+            (5, long), (6, f"own {long} words"), (2, f"{own[0]} other text")]
+    out = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == sorted([
+        rows[0], (2, f"{own[2]}  {own[3]}\n{own[4]}"), (3, f"{own[5]}\n{own[6]}"), rows[3], rows[4], (6, "own words"), rows[6]])
+
+
 def test_patience_alignment_keeps_order():
     assert line_dedup.patience_pairs([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
     assert line_dedup.patience_pairs([], [1]) == []
