@@ -1,7 +1,7 @@
 """Removal of passages that a document shares with an earlier one.
 
-Every line of some length points to the earliest document that has it. A document is
-aligned with each document its lines point to by patience diff, and the common blocks
+Every line of some length, or run of shorter lines that reaches it, points to the earliest
+document that has it. A document is aligned with each of these by patience diff, and the common blocks
 are deleted from the later one, so that each passage stays where it first occurs.
 
 A long passage is also found where it begins or ends inside a line. Every run of
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.storage import written
 from caseflow.llm.words import WORD, line_table, run_hashes, text_chunks, word_hashes
 
-#: A common block goes if it has this many words; a line this long finds partners.
+#: A common block goes if it has this many words; lines that reach it together find partners.
 MIN_WORDS = 8
 
 #: A common run of this many words goes wherever it begins and ends. Shorter ones inside
@@ -34,10 +34,25 @@ PASSAGE_WORDS = 50
 
 _WORD = re.compile(WORD)
 _LINES = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("lines", pa.list_(pa.int64())),
-                    ("words", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64()))])
+                    ("words", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
 _RUNS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("place", pa.int32()), ("run", pa.int64())])
 
 
+def line_runs(words: np.ndarray, firsts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest runs [start, end) of lines with `min_words` words that begin or that end at each line.
+
+    words: of each line; firsts: each text's first line, and the end. No run leaves its text. Together
+    they cover every block of lines with as many words."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    at = np.arange(len(words))
+    text_start, text_end = (np.repeat(x, np.diff(firsts)) for x in (firsts[:-1], firsts[1:]))
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    onward, back = ends <= text_end, starts >= text_start
+    back &= ends[starts] != at + 1
+    return np.concatenate([at[onward], starts[back]]), np.concatenate([ends[onward], at[back] + 1])
+
+
 def _passage_runs(data: np.ndarray, offsets: np.ndarray, size: int
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash of each word, and for each run of `size` words in a text: the text, the run's first word, its mark).
@@ -58,12 +73,18 @@ def _passage_runs(data: np.ndarray, offsets: np.ndarray, size: int
     return hashes, text, at, least[at]
 
 
-def _read_lines(passage_words: int):
+def _read_lines(min_words: int, passage_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(2)):
                 n = len(offsets) - 1
                 hashes, words, ends = line_table(data, offsets)
+                first_line, last_line = line_runs(words, ends, min_words)
+                worded = (words[first_line] > 0) & (words[last_line - 1] > 0)
+                order = np.argsort(first_line[worded], kind="stable")
+                first_line, last_line = first_line[worded][order], last_line[worded][order]
+                keys = run_hashes(hashes, first_line, last_line)
+                key_ends = pa.array(np.searchsorted(first_line, ends), pa.int32())
                 ends = pa.array(ends, pa.int32())
                 _, text, _, marks = _passage_runs(data, offsets, passage_words)
                 new = np.ones(len(marks), bool)
@@ -72,6 +93,7 @@ def _read_lines(passage_words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n),
                      pa.ListArray.from_arrays(ends, hashes.view(np.int64)), pa.ListArray.from_arrays(ends, words.astype(np.int32)),
+                     pa.ListArray.from_arrays(key_ends, keys.view(np.int64)),
                      pa.ListArray.from_arrays(mark_ends, marks[new].view(np.int64))], schema=_LINES)
 
     return read
@@ -146,25 +168,27 @@ def patience_pairs(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 def common_blocks(a: list[int], words: list[int], b: list[int], min_words: int) -> list[tuple[int, int]]:
     """Blocks [start, end) of `a` that `b` has too, with `min_words` words or more.
 
-    Alignment finds the blocks that come in the same order. One that has moved, or that
-    `a` repeats, is then looked up line by line in `b`."""
+    Alignment finds the blocks that come in the same order. One that has moved, that `a`
+    repeats, or that alignment broke up at a common line, is then looked up by its runs of lines."""
     match = [-1] * len(a)
     for i, j in patience_pairs(a, b):
         match[i] = j
-    place: dict[int, int] = {}
-    for j, x in enumerate(b):
-        place.setdefault(x, j)
-    for i, x in enumerate(a):
-        if match[i] < 0 and x in place:
-            after = match[i - 1] + 1 if i and match[i - 1] >= 0 else len(b)
-            match[i] = after if after < len(b) and b[after] == x else place[x]
-    blocks, start = [], 0
+    gone, start = np.zeros(len(a) + 2, bool), 0
     for i in range(1, len(a) + 1):
         if i == len(a) or match[i] < 0 or match[i] != match[i - 1] + 1:
             if match[start] >= 0 and sum(words[start:i]) >= min_words:
-                blocks.append((start, i))
+                gone[start + 1:i + 1] = True
             start = i
-    return blocks
+    known = set(b)
+    if any(x in known and not g for x, g in zip(a, gone[1:-1].tolist(), strict=True)):
+        count = dict(zip(a, words, strict=True))
+        (starts, ends, runs), (_, _, others) = (
+            (*(at := line_runs(np.array(n), np.array([0, len(n)]), min_words)), run_hashes(np.array(x, np.int64).view(np.uint64), *at))
+            for x, n in ((a, words), (b, [count.get(x, min_words) for x in b])))
+        for k in np.flatnonzero(np.isin(runs, others)).tolist():
+            gone[starts[k] + 1:ends[k] + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))
 
 
 def _align(min_words: int):
@@ -262,12 +286,11 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_
     text_id = F.xxhash64(F.col("text").cast("string"))
     texts = (docs.where("doc_id is not null and text is not null")
              .select(F.col("doc_id").cast("bigint"), text_id.alias("text_id"), F.col("text").cast("string")))
-    lines = written(texts.mapInArrow(_read_lines(passage_words), "doc_id bigint, text_id bigint, lines array<bigint>, "
-                                                                 "words array<int>, marks array<bigint>"), "lines")
-    long_lines = (lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("x"))
-                  .where(F.col("x.words") >= min_words).select("doc_id", F.col("x.lines").alias("line")))
-    pairs = long_lines.join(_shared(long_lines, "line"), "line").where("doc_id > owner").select("doc_id", "owner").distinct()
-    blocks = (pairs.join(lines, "doc_id")
+    lines = written(texts.mapInArrow(_read_lines(min_words, passage_words), "doc_id bigint, text_id bigint, lines array<bigint>, "
+                                                                 "words array<int>, keys array<bigint>, marks array<bigint>"), "lines")
+    keys = lines.select("doc_id", F.explode("keys").alias("key"))
+    pairs = keys.join(_shared(keys, "key"), "key").where("doc_id > owner").select("doc_id", "owner").distinct()
+    blocks = (pairs.join(lines.select("doc_id", "text_id", "lines", "words"), "doc_id")
               .join(lines.select(F.col("doc_id").alias("owner"), F.col("lines").alias("others")), "owner")
               .select("doc_id", "text_id", "lines", "words", "others")
               .mapInArrow(_align(min_words), "doc_id bigint, text_id bigint, first int, last int"))

@@ -125,6 +125,26 @@ def test_passages_inside_lines_are_removed_to_their_ends(spark):
         rows[0], (2, f"{own[2]}  {own[3]}\n{own[4]}"), (3, f"{own[5]}\n{own[6]}"), rows[3], rows[4], (6, "own words"), rows[6]])
 
 
+def test_blocks_of_short_lines_equal_all_common_blocks(spark):
+    rng = random.Random(6)
+    lines = ["}", "", "a b", "c d e", "f", "g h i j", "k l", "m n o p q r s t u"]
+    made = {i: rng.choices(lines, k=rng.randrange(1, 14)) for i in range(60)}
+    expected = {}
+    for i, own in made.items():
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                block = own[a:b]
+                if len(" ".join(block).split()) >= 8 and any(
+                        made[k][j:j + b - a] == block for k in range(i) for j in range(len(made[k]))):
+                    gone.update(range(a, b))
+        expected[i] = [x for j, x in enumerate(own) if j not in gone and x]
+    table = spark.createDataFrame([(i, "\n".join(x)) for i, x in made.items()], "doc_id bigint, text string")
+    found = {r.doc_id: [x for x in r.text.split("\n") if x] for r in line_dedup.remove_shared_passages(table).collect()}
+    assert found == expected
+    assert sum(len(x) for x in expected.values()) + 100 < sum(x != "" for own in made.values() for x in own)
+
+
 def test_patience_alignment_keeps_order():
     assert line_dedup.patience_pairs([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
     assert line_dedup.patience_pairs([], [1]) == []
