@@ -71,15 +71,34 @@ def cyclic_weights(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) ->
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
+def _whole_quotas(sizes: DataFrame, filled: DataFrame) -> DataFrame:
+    """The quotas of the shards, moved to the start or the end of the document in which each ends.
+
+    Of a source's documents that are cut, in order of size, one is taken whenever the shares due of
+    them add up to another one. What a shard gets too much or too little is so carried to the next,
+    and the source stays within the size of its largest such document."""
+    order = Window.partitionBy("source_key", "shard").orderBy("_draw", "size")
+    passed = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    cut = (sizes.join(filled, ["source_key", "shard"]).withColumn("_part", F.expr("quota % shard_size") - passed)
+           .where("_part > 0 and _part < size"))
+    line = Window.partitionBy("source_key").orderBy("size", "shard")
+    due = F.sum(F.col("_part") / F.col("size")).over(line.rowsBetween(Window.unboundedPreceding, 0))
+    cut = cut.withColumn("_due", F.floor(due + 0.5))
+    taken = F.col("_due") > F.lag("_due", 1, 0).over(line)
+    moved = cut.select("source_key", "shard", (F.when(taken, F.col("size")).otherwise(0) - F.col("_part")).alias("_moved"))
+    return (filled.join(moved, ["source_key", "shard"], "left")
+            .withColumn("quota", F.col("quota") + F.coalesce("_moved", F.lit(0))).drop("_moved"))
+
+
 def mix_sources(docs: DataFrame, size: Column, weigh=cyclic_weights, seed: int = 7,
-                block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+                block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, whole: bool = False) -> DataFrame:
     """Adds size, source_size, target and taken to every document.
 
     docs: doc_id, source and any other columns; columns with the four names are replaced.
     size: words of a document. weigh: adds `weight` (above 0) to the table of sources. taken is
     the number of words that the mix takes from the document, repeats counted: a whole multiple
-    of its size, but for one document in each shard at which the quota ends. Null is a source of
-    its own. Documents without words give none. The same rows give the same mix."""
+    of its size, but for one document in each shard at which the quota ends; with `whole`, that one is
+    taken as a whole or not at all. Null is a source of its own. Documents without words give none. The same rows give the same mix."""
     names = ["size", "source_size", "target", "taken"]
     key = F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce(F.col("source").cast("string"), F.lit("")))
     sized = docs.withColumns({"_size": size, "source_key": key}).drop(*names).withColumnRenamed("_size", "size")
@@ -98,8 +117,11 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cyclic_weights, seed: int =
     quota = F.least(F.col("quota") * block_words, max_repeats * F.col("shard_size"))
     filled = (shards.drop("quota").join(filled, ["source_key", "shard"])
               .select("source_key", "shard", "shard_size", quota.alias("quota")))
+    if whole:
+        sizes = narrow.join(sources.select("source_key", "shards"), "source_key").select("source_key", shard, "_draw", "size")
+        filled = _whole_quotas(sizes, filled)
 
-    order = Window.partitionBy("source_key", "shard").orderBy("_draw", "doc_id", "size")
+    order = Window.partitionBy("source_key", "shard").orderBy("_draw", "size", "doc_id")
     passed = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rest = F.least(F.greatest(F.expr("quota % shard_size") - passed, F.lit(0)), F.col("size"))
     totals = sources.select("source_key", "shards", F.col("size").alias("source_size"), "target")
@@ -119,7 +141,7 @@ def first_words(text: Column | str, count: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of `docs`.
 
-    Where a quota ends within a document, the last copy has its first words only."""
+    Where a quota ends within a document, the last copy has its first words only, unless `whole` is set."""
     mixed = mix_sources(docs.withColumn("_row", F.struct("*")), word_count("text"), **options).where("taken > 0")
     row = mixed.select("_row.*", F.col("taken").alias("_taken"), F.col("size").alias("_all"),
                        F.explode(F.expr("sequence(0, (taken - 1) div size)")).alias("_copy"))

@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or thin out documents until the sources have their target weights."""
-    return _counted(mixing.mixed_documents(docs))
+    """Repeat or thin out documents until the sources have about their target weights. No text is cut."""
+    return _counted(mixing.mixed_documents(docs, whole=True))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
