@@ -1,8 +1,8 @@
 """Secret scans: known forms of credentials, and strings that look random.
 
 Two character Markov models are learned from labelled samples, one of random strings and one
-of ordinary identifiers. A long token is reported when the first explains it much better than
-the second. Everything is DataFrame expressions.
+of ordinary identifiers. A part of a long token is reported when the first explains it much better
+than the second, whatever name stands before or after it. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ _LONG_ENOUGH = {
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
-#: A token is reported if the logarithm of the likelihood ratio is at least this.
+#: A part of a token is reported if the logarithm of the likelihood ratio is at least this.
 MIN_LOG_RATIO = 12.0
 
 #: Documents that the samples are drawn from, at most.
@@ -84,11 +84,50 @@ def learn_models(samples: DataFrame) -> list[float]:
     return [round(a - b, 3) for a, b in zip(log_share(counts[True]), log_share(counts[False]), strict=True)]
 
 
-def log_ratio(value: Column, model: list[float]) -> Column:
-    """How much better the model of random strings explains a token, as a logarithm."""
+def _log_ratios(value: Column, model: list[float]) -> Column:
+    """How much better the model of random strings explains each pair of a token's characters, as logarithms.
+
+    An equals sign is no part of a value but its padding, so that no part of a token reaches across one."""
     table = F.split(F.lit(" ".join(map(str, model))), " ").cast("array<double>")
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-                       lambda total, i: total + F.element_at(table, _pair(value, i)))
+    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.when(
+        F.substring(value, i, F.lit(2)).contains("="), F.lit(-math.inf)).otherwise(F.element_at(table, _pair(value, i))))
+
+
+def random_parts(value: Column, model: list[float], min_log_ratio: float) -> Column:
+    """The parts (first, last) of a token that reach `min_log_ratio`, in characters from 0, last exclusive.
+
+    A part begins and ends at a separator or an end of the token. It is the best one until the log
+    ratio has fallen by `min_log_ratio`; the next begins after that. Padding belongs to its part."""
+    pairs = F.transform(_log_ratios(value, model), lambda ratio, i: F.struct(
+        i.alias("at"), ratio.alias("ratio"), F.substring(value, i + 1, F.lit(2)).alias("chars")))
+
+    def state(total: Column, first: Column, best: Column, last: Column, found: Column) -> Column:
+        return F.struct(total.alias("total"), first.alias("first"), best.alias("best"), last.alias("last"), found.alias("found"))
+
+    def closed(s: Column) -> Column:
+        part = F.struct(s["first"].alias("first"), s["last"].alias("last"))
+        return F.when(s["best"] >= min_log_ratio, F.concat(s["found"], F.array(part))).otherwise(s["found"])
+
+    def step(s: Column, pair: Column) -> Column:
+        total = s["total"] + pair["ratio"]
+        anew = F.when(s["best"] >= min_log_ratio, s["best"] - total >= min_log_ratio).otherwise(total <= 0)
+        begins, ends = pair["chars"].rlike("^[+/_=-][^+/_=-]"), pair["chars"].rlike("^[^+/_=-][+/_=-]")
+        better = ends & (s["total"] > s["best"])
+        return F.when(begins & anew, state(F.lit(0.0), pair["at"] + 1, F.lit(0.0), F.lit(0), closed(s))).otherwise(state(
+            total, s["first"], F.when(better, s["total"]).otherwise(s["best"]),
+            F.when(better, pair["at"] + 1).otherwise(s["last"]), s["found"]))
+
+    def finish(s: Column) -> Column:
+        better = s["total"] > s["best"]
+        last = F.struct(s["first"].alias("first"), F.when(better, F.length(value)).otherwise(s["last"]).alias("last"))
+        return F.when(F.greatest(s["total"], s["best"]) >= min_log_ratio, F.concat(s["found"], F.array(last))).otherwise(s["found"])
+
+    def padded(part: Column) -> Column:
+        padding = F.regexp_extract(F.substring(value, part["last"] + 1, F.length(value)), "^=+$", 0)
+        return F.struct(part["first"].alias("first"), (part["last"] + F.length(padding)).alias("last"))
+
+    none = F.array().cast("array<struct<first:int,last:int>>")
+    return F.transform(F.aggregate(pairs, state(F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(0), none), step, finish), padded)
 
 
 def _spans(text: Column, pattern: str, group: int, kind: str, place: int, keep) -> Column:
@@ -112,18 +151,25 @@ def _spans(text: Column, pattern: str, group: int, kind: str, place: int, keep)
 def find_secrets(docs: DataFrame, model: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """(doc_id, known, random): arrays of spans (start, end, place, kind), in code points, end exclusive.
 
-    known: matches of KNOWN_FORMS, by start and then in the order listed. random: tokens that look
-    random and don't overlap a known one. A null text counts as empty; both arrays are then empty."""
+    known: matches of KNOWN_FORMS, by start and then in the order listed. random: parts of tokens that
+    look random and don't overlap a known one. A null text counts as empty; both arrays are then empty."""
     none = F.array().cast(f"array<{_SPAN}>")
     text = F.col("text")
     docs = docs.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text"))
     known = [F.when(text.rlike(_LONG_ENOUGH[kind]), _spans(text, pattern, group, kind, i, lambda v, n=least: F.length(v) >= n))
              .otherwise(none) for i, (kind, (pattern, group, least)) in enumerate(KNOWN_FORMS.items())]
     def looks_random(value: Column) -> Column:
-        return log_ratio(value, model) >= min_log_ratio
+        return F.size(random_parts(value, model, min_log_ratio)) > 0
+
+    def parts(token: Column) -> Column:
+        value = F.substring(text, token["start"] + 1, token["end"] - token["start"])
+        return F.transform(random_parts(value, model, min_log_ratio), lambda part: F.struct(
+            (token["start"] + part["first"]).alias("start"), (token["start"] + part["last"]).alias("end"),
+            token["place"].alias("place"), token["kind"].alias("kind")))
 
     any_random = F.exists(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), looks_random)
-    random = F.when(any_random, _spans(text, TOKEN, 0, "random", len(KNOWN_FORMS), looks_random)).otherwise(none)
+    tokens = _spans(text, TOKEN, 0, "random", len(KNOWN_FORMS), looks_random)
+    random = F.when(any_random, F.flatten(F.transform(tokens, parts))).otherwise(none)
     found = docs.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), random.alias("random"))
     def free(span: Column) -> Column:
         return ~F.exists("known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))

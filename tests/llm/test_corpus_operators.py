@@ -223,6 +223,25 @@ def test_known_secrets_and_random_strings(spark):
     assert spans[5] == [("random", digest.upper())]
 
 
+def test_random_strings_are_found_behind_names(spark):
+    """The secrets are drawn at random for this test; none is real."""
+    rng = random.Random(12)
+    corpus = spark.createDataFrame([(i, "the database connection of this production service and its credentials "
+                                     "are ordinary words that people write in their settings") for i in range(30)],
+                                   "doc_id bigint, text string")
+    model = secret_scan.learn_models(secret_scan.labelled_samples(corpus))
+    names = ["", "DATABASE_CONNECTION=", "aws_credentials_production=", "production-service/settings="]
+    made = ["".join(rng.choices(secret_scan.ALPHABET[:62], k=24)) for _ in range(80)]
+    texts = [f"é {names[i % 4]}{x}{'_production_service_settings' * (i % 3)} end" for i, x in enumerate(made)]
+    texts += [f"{made[0]}_{'production_service_' * 4}{made[1]}", *made]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.random] for r in secret_scan.find_secrets(table, model).collect()}
+    alone = [found[81 + i] for i in range(80)]
+    assert [found[i] for i in range(80)] == alone
+    assert sum(x == [y] for x, y in zip(alone, made, strict=True)) >= 76
+    assert found[80] == made[:2]
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(60, 12))
