@@ -15,12 +15,12 @@ from caseflow.llm.storage import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: those that are null or have no letter.
+    """Drop documents without a language: those that are null, have no letter, or share no n-gram with any profile.
 
     Profiles are learned from the documents' own language labels. Rows are otherwise
     unchanged; without any label nothing can be told, and only letterless texts go."""
     profiles = language.learn_profiles(docs)
-    found = language.predicted_language("text", profiles)["lang"] != language.UNDETERMINED
+    found = language.predicted_language("text", profiles)["score"] > 0
     known = found if profiles.head(1) else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.where(known)
 

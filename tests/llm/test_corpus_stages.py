@@ -18,3 +18,9 @@ def test_source_mix_cuts_no_text(spark, monkeypatch):
     targets = {r.source: r.target for r in mixing.mix_sources(docs, mixing.word_count("text")).collect()}
     for source, target in targets.items():
         assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target) <= 200 + mixing.BLOCK_WORDS
+
+
+def test_texts_in_an_unknown_script_are_dropped(spark):
+    rows = [(1, "some plain words", "en"), (2, "ქართული ენა", None), (3, "words", None), (4, "12", None), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 3}
