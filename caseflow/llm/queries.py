@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import (byte_bpe, language, line_dedup, minhash, mixing, quality, secret_scan, token_store, url_rules,
-                          vectors)
+from caseflow.llm import (alignment, byte_bpe, collocations, language, line_dedup, minhash, mixing, nearest, quality,
+                          secret_scan, token_store, url_rules, vectors)
+from caseflow.llm.storage import written
 from caseflow.session import work_path
 
 
@@ -94,3 +95,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language.predicted_language("text", profiles).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def token_links(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model overlap in each document, and how
+    many documents share these overlaps."""
+    pair = alignment.read_tokenizers(tokenizers)
+    aligned = alignment.align_documents(_table(spark, root, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = written(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    counts = alignment.link_counts(aligned, alignment.size_of_b(pair))
+    return alignment.with_link_support(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding, among all."""
+    index = nearest.build_index(_table(spark, root, "embeddings"))
+    return nearest.nearest(index, index.where("vec_id % 50 = 0"), 5)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"), least=30)
