@@ -157,7 +157,9 @@ class WordTokenizer:
         end = b""
         if word[-1:] in (b".", b",") and len(word) > 1:
             before = word[-3:-1].decode(errors="ignore")[-1:]
-            if before < "\u0250" and before.isalnum() and word[-2:-1].isalnum() | (word[-2] > 0x7F):
+            # A letter that lower case turns into several, such as a capital I with a dot, may end in a mark
+            # that forms one token with the full stop.
+            if before < "\u0250" and before.isalnum() and len(before.lower()) == 1:
                 word, end = word[:-1], word[-1:]
         return (word.lower() if word.isascii() and b"<|" not in word else word), end
 

@@ -314,3 +314,23 @@ def test_pipeline_handles_odd_and_empty_tables(spark, docs):
             assert out.columns == docs.columns
             table = out
         corpus_pipeline.encode_tokens(spark, table, "").collect()
+
+
+def test_stored_ids_equal_the_library_on_random_words():
+    """Words of many scripts, marks and signs, often before a full stop or comma."""
+    from tokenizers import Tokenizer
+
+    definition = token_store.read_definition()
+    library = Tokenizer.from_str(definition)
+    rng = random.Random(8)
+    signs = [*"aAzZ09.,;'-_<|>\"()", *"éÉßıİŞğÇñŉǅªº³½µŒ", *"ΑΩςдЖאبकி漢字カ한", "\u0301", "\u0307", "\u0328", "\u200d", "\xa0", "\xad", "😀", "ﬁ", "İ", "İ"]
+    texts = []
+    for _ in range(4000):
+        words = ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 7))) + rng.choice(["", ".", ",", ".,"]) for _ in range(4)]
+        texts.append(" ".join(words))
+    coded = [t.encode() for t in texts]
+    offsets = np.cumsum([0, *map(len, coded)])
+    ids, lengths = token_store.WordTokenizer(definition).encode(np.frombuffer(b"".join(coded), np.uint8), offsets, token_store.END_ID)
+    ends = np.cumsum(lengths)
+    for text, start, end in zip(texts, ends - lengths, ends, strict=True):
+        assert [*library.encode(text, add_special_tokens=False).ids, token_store.END_ID] == ids[start:end].tolist(), text
