@@ -183,6 +183,10 @@ class Summary:
             left = self.counts > loss
             self.hashes, self.counts = self.hashes[left], self.counts[left] - loss
 
+    def frequent(self) -> np.ndarray:
+        """The hashes that may occur `least` times: the others stay below, also with all that their counters lost."""
+        return self.hashes[self.counts > self._may_lose]
+
 
 def _merge(least: int):
     """Merge the summaries of each hash partition and return the hashes that are left."""
@@ -203,8 +207,9 @@ def _merge(least: int):
         for part in list(waiting):
             settle(part)
         for summary in merged.values():
-            for at in range(0, len(summary.hashes), HELD):
-                yield pa.RecordBatch.from_arrays([pa.array(summary.hashes[at:at + HELD].view(np.int64))], ["hash"])
+            left = summary.frequent().view(np.int64)
+            for at in range(0, len(left), HELD):
+                yield pa.RecordBatch.from_arrays([pa.array(left[at:at + HELD])], ["hash"])
 
     return merge
 

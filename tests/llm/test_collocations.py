@@ -69,7 +69,7 @@ def test_a_full_summary_keeps_what_is_frequent():
     for part in np.split(stream, 30):
         hashes, counts = np.unique(part, return_counts=True)
         summary.merge([hashes], [counts])
-    assert set(range(40)) <= set(summary.hashes.tolist()) and len(summary.hashes) <= summary.capacity
+    assert set(range(40)) <= set(summary.frequent().tolist()) and len(summary.hashes) <= summary.capacity
 
 
 def test_no_documents(spark):
