@@ -34,7 +34,7 @@ def bronze_clean(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def bronze_from_csv(spark: SparkSession, csv: str, root: str, out: str | None = None) -> DataFrame:
-    """Headed CSV files (a file, folder or pattern) into cleaned, written bronze, under the
+    """The ``.csv`` files of a folder, each with a header line, into cleaned, written bronze, under the
     contract in the data folder ``root``."""
     contract = Inputs(spark, root).bronze_contract
     return bronze_stage(spark, clean(read_csv_files(spark, csv, contract)), contract,

@@ -8,11 +8,12 @@ large file is spread over as many tasks as its lines fill.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from caseflow.functions.fields import (
     field_at, has_bad_value, is_empty_line, parse_integer, split_fields, strip_trailing_cr,
@@ -32,14 +33,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_files(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
-    """Typed rows of CSV files that each begin with a header line.
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file. A task reads the lines of a file in order, one file after the other;
+    only the task that reads a file from its start sees the header."""
+    last = None
+    for batch in batches:
+        files, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if len(files):
+            first = np.append(last is None or files[0] != last, files[1:] != files[:-1])
+            last = files[-1]
+            yield pa.RecordBatch.from_arrays([batch.column(2).filter(pa.array(~(first & (starts == 0))))], ["line"])
+
 
-    Fields are bound by position; what is no value of its column's type is NULL."""
-    text = StructType([StructField(name, StringType()) for name in contract.names])
-    rows = spark.read.csv(path, schema=text, header=True, enforceSchema=True)
-    return rows.select(*[parse_integer(F.col(f.name), f.dataType).alias(f.name)
-                         for f in contract.schema.fields])
+def read_csv_files(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
+    """Typed rows of the CSV files in a folder and all folders in it, each file with a header line.
+
+    Only files whose names end in ``.csv`` are read; ``path`` may also name one file or a pattern. Headers are
+    skipped unread. Fields are bound by position; what is no value of its column's type is NULL."""
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path))
+    lines = text.select(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.file_block_start", "value").mapInArrow(
+        _without_headers, "line string")
+    return parse_lines(lines.where(~is_empty_line(F.col("line"))), contract)
 
 
 def is_csv_path(path: Column) -> Column:

@@ -24,6 +24,7 @@ from caseflow.operators.marts import (
     DEMOGRAPHICS, GOLD_TABLES,
 )
 from caseflow.schema import SPLITS
+from caseflow.session import work_path
 from caseflow.sources.contracts import Contract
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -39,6 +40,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that later steps start from the files."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def gold_partitions(table: str) -> tuple[str, ...]:
     return (SPLIT, "STATEFIP") if table == DEMOGRAPHICS else (SPLIT,)
 

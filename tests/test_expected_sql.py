@@ -9,6 +9,7 @@ import pytest
 from caseflow.plans import intake_jobs as i
 from caseflow.plans import layer_jobs as lj
 from caseflow.plans import record_jobs as r
+from caseflow.plans import study_jobs as st
 from sql_compare import compare
 
 PAIRS = [
@@ -66,6 +67,10 @@ PAIRS = [
     (i.redelivered_files, i.REDELIVERY_CHANGES_SQL),
     (i.late_delivery_impact, i.LATE_DELIVERY_IMPACT_SQL),
     (lj.bronze_ingest, i.LATEST_DELIVERY_ROWS_SQL),
+    (st.bronze_history, st.RECORD_PERIODS_SQL),
+    (st.deidentified_release, st.RELEASE_IN_GROUPS_OF_TEN_SQL),
+    (st.yearly_code_drift, st.CODE_DRIFT_SQL),
+    (st.employment_factors, st.EMPLOYMENT_ODDS_SQL),
 ]
 
 
