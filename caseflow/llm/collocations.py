@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm.hash_filter import filter_of, may_hold
 from caseflow.llm.storage import written
 from caseflow.llm.words import mix, run_hashes, text_chunks
 
@@ -33,11 +34,6 @@ PARTITION_PHRASES = 1 << 26
 #: A task hands on its summaries or counts once they hold this many phrases.
 HELD = 1 << 20
 
-#: Bits at most of the filter that says which phrases are left, and bits for each phrase up to there.
-FILTER_BITS, BITS_PER_PHRASE = 1 << 28, 16
-
-_FILTER_PART = 1 << 19
-
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
@@ -46,19 +42,6 @@ _GAP[[0x20, 0x09]] = True
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
 
-def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes may be in a filter. It may have a hash that was not put in, but misses none."""
-    found = np.ones(len(hashes), bool)
-    for at in _places(hashes, 8 * len(bits)):
-        found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-    return found
-
-
-def _places(hashes: np.ndarray, size: int) -> list[np.ndarray]:
-    """The two bits of each hash in a filter of `size` bits."""
-    return [hashes % np.uint64(size), (hashes >> np.uint64(32)) % np.uint64(size)]
-
-
 class _Words:
     """The words of some texts: where they begin and end, their hashes, and which belong to one piece."""
 
@@ -99,7 +82,7 @@ class _Words:
             if part not in self._dropped:
                 parts, first = self.phrases(part)
                 dropped = np.zeros(len(self.starts) + 1, np.int64)
-                dropped[first[~_may_hold(known[part], parts)] + 1] = 1
+                dropped[first[~may_hold(known[part], parts)] + 1] = 1
                 self._dropped[part] = np.cumsum(dropped)
             before = self._dropped[part]
             kept = before[at + width - part + 1] == before[at]
@@ -214,30 +197,6 @@ def _merge(least: int):
     return merge
 
 
-def _filter_of(hashes: DataFrame):
-    """A broadcast filter of the hashes. Tasks set bits, which are joined part by part; its size is bounded."""
-    size = min(FILTER_BITS, _FILTER_PART * -(-hashes.count() * BITS_PER_PHRASE // _FILTER_PART) or _FILTER_PART)
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(size // 8, np.uint8)
-        for batch in batches:
-            for at in _places(batch.column(0).to_numpy().view(np.uint64), size):
-                np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        parts = bits.reshape(-1, _FILTER_PART // 8)
-        for i in np.flatnonzero(parts.any(axis=1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([parts[i].tobytes()])], ["part", "bits"])
-
-    def join_bits(parts: pa.Table) -> pa.Table:
-        joined = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in parts["bits"].to_pylist()])
-        return pa.table({"part": parts["part"][:1], "bits": [joined.tobytes()]})
-
-    schema = "part bigint, bits binary"
-    bits = np.zeros((size // _FILTER_PART, _FILTER_PART // 8), np.uint8)
-    for row in hashes.mapInArrow(set_bits, schema).groupBy("part").applyInArrow(join_bits, schema).collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(bits.ravel())
-
-
 def _counter(known):
     """Exact counts of the phrases that are left in one task's texts, and of all words as phrase ''."""
     def rows(counts: Counter) -> pa.RecordBatch:
@@ -283,7 +242,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
     for widths in ((1, 2), (3, 4)):
         summaries = texts.mapInArrow(_summaries(widths, known, parts), "part bigint, hashes array<bigint>, counts array<int>")
         left = written(summaries.repartition(parts, "part").mapInArrow(_merge(least), "hash bigint"), "phrases")
-        bits = _filter_of(left)
+        bits = filter_of(left)
         known |= dict.fromkeys(widths, bits)
     counts = texts.mapInArrow(_counter(known), "lang string, phrase string, times bigint")
     return written(counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))

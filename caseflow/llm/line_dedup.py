@@ -7,6 +7,8 @@ are deleted from the later one, so that each passage stays where it first occurs
 A long passage is also found where it begins or ends inside a line. Every run of
 `PASSAGE_WORDS` words has a mark, the least hash of the short runs in it. Equal runs have equal
 marks, so that only runs whose mark occurs in several documents are compared, by their hashes.
+
+Texts that an earlier document has word for word go first, and take no part in any of this.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.hash_filter import filter_of, may_hold
 from caseflow.llm.storage import written
 from caseflow.llm.words import WORD, line_table, run_hashes, text_chunks, word_hashes
 
@@ -99,20 +103,17 @@ def _read_lines(min_words: int, passage_words: int):
     return read
 
 
-def _read_runs(passage_words: int):
-    """The runs of each text that have one of its shared marks."""
+def _read_runs(shared: Broadcast, passage_words: int):
+    """The runs of all texts whose mark may be a shared one."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_ids = (batch.column(i).to_numpy() for i in (0, 1))
-            shared = batch.column(3)
             for first, data, offsets in text_chunks(batch.column(2)):
                 hashes, text, at, marks = _passage_runs(data, offsets, passage_words)
-                ends = np.searchsorted(text, np.arange(len(offsets)))
-                keep = np.zeros(len(text), bool)
-                for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                    keep[a:b] = np.isin(marks[a:b].view(np.int64), shared[first + i].values.to_numpy())
-                place = (at - at[ends[text]])[keep]
+                starts = np.searchsorted(text, np.arange(len(offsets)))
+                keep = may_hold(shared.value, marks)
+                place = (at - at[starts[text]])[keep]
                 text, at = text[keep], at[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first + text]), pa.array(text_ids[first + text]), pa.array(place, pa.int32()),
@@ -251,12 +252,21 @@ def _shared(keys: DataFrame, key: str) -> DataFrame:
             .where("latest > owner").select(key, "owner"))
 
 
-def _repeated_runs(texts: DataFrame, lines: DataFrame, passage_words: int) -> DataFrame:
+def _later_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_id) of the texts that an earlier document has word for word, if they have `min_words` words."""
+    space = WORD.replace("^", "")[:-1]
+    long = texts.where(F.col("text").rlike(f"^{space}*(?:{WORD}{space}+){{{min_words - 1}}}{WORD}"))
+    named = long.select("doc_id", "text_id", F.xxhash64(F.lit(1), "text").alias("check"))
+    first = named.groupBy("text_id", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    return written(named.join(first, ["text_id", "check"]).where("doc_id > first").select("doc_id", "text_id").distinct(), "copies")
+
+
+def _repeated_runs(texts: DataFrame, lines: DataFrame, copies: DataFrame, passage_words: int) -> DataFrame:
     """(doc_id, text_id, runs): first words of the runs of `passage_words` words that an earlier document has."""
-    marks = lines.select("doc_id", "text_id", F.explode("marks").alias("mark"))
-    marks = marks.join(_shared(marks, "mark"), "mark").groupBy("doc_id", "text_id").agg(F.collect_set("mark").alias("marks"))
-    runs = written(texts.join(marks, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "marks")
-                   .mapInArrow(_read_runs(passage_words), "doc_id bigint, text_id bigint, place int, run bigint"), "runs")
+    marks = _shared(lines.select("doc_id", F.explode("marks").alias("mark")), "mark")
+    shared = filter_of(written(marks.select("mark"), "marks"))
+    runs = texts.mapInArrow(_read_runs(shared, passage_words), "doc_id bigint, text_id bigint, place int, run bigint")
+    runs = written(runs.join(copies, ["doc_id", "text_id"], "left_anti"), "runs")
     return (runs.join(_shared(runs, "run"), "run").where("doc_id > owner")
             .groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("_runs")))
 
@@ -286,8 +296,10 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_
     text_id = F.xxhash64(F.col("text").cast("string"))
     texts = (docs.where("doc_id is not null and text is not null")
              .select(F.col("doc_id").cast("bigint"), text_id.alias("text_id"), F.col("text").cast("string")))
+    copies = _later_copies(texts, min_words)
     lines = written(texts.mapInArrow(_read_lines(min_words, passage_words), "doc_id bigint, text_id bigint, lines array<bigint>, "
-                                                                 "words array<int>, keys array<bigint>, marks array<bigint>"), "lines")
+                                                                 "words array<int>, keys array<bigint>, marks array<bigint>")
+                    .join(copies, ["doc_id", "text_id"], "left_anti"), "lines")
     keys = lines.select("doc_id", F.explode("keys").alias("key"))
     pairs = keys.join(_shared(keys, "key"), "key").where("doc_id > owner").select("doc_id", "owner").distinct()
     blocks = (pairs.join(lines.select("doc_id", "text_id", "lines", "words"), "doc_id")
@@ -295,13 +307,14 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_
               .select("doc_id", "text_id", "lines", "words", "others")
               .mapInArrow(_align(min_words), "doc_id bigint, text_id bigint, first int, last int"))
     blocks = blocks.groupBy("doc_id", "text_id").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("_blocks"))
-    removed = (blocks.join(_repeated_runs(texts, lines, passage_words), ["doc_id", "text_id"], "full")
+    removed = blocks.join(_repeated_runs(texts, lines, copies, passage_words), ["doc_id", "text_id"], "full")
+    removed = (removed.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)), allowMissingColumns=True)
                .withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"}))
 
     out = docs.join(removed, (F.col("doc_id") == F.col("_doc_id")) & (text_id == F.col("_text_id")), "left")
-    changed = F.col("_doc_id").isNotNull()
-    out = out.withColumn("_left", _remover(passage_words)(F.when(changed, F.col("text").cast("string")), "_blocks", "_runs"))
+    text, copy, changed = F.col("text").cast("string"), F.col("_copy"), F.col("_doc_id").isNotNull()
+    out = out.withColumn("_left", _remover(passage_words)(F.when(~copy, text), "_blocks", "_runs"))
     return out.select(
-        *(F.when(changed, F.col("_left.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
+        *(F.when(copy, "").when(changed, F.col("_left.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
           for c in docs.columns),
-        F.when(changed, F.col("_left.lines")).otherwise(0).cast("bigint").alias("removed_lines"))
+        F.when(copy, F.size(F.split(text, "\n", -1))).when(changed, F.col("_left.lines")).otherwise(0).cast("bigint").alias("removed_lines"))
