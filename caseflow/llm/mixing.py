@@ -98,17 +98,19 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cyclic_weights, seed: int =
     size: words of a document. weigh: adds `weight` (above 0) to the table of sources. taken is
     the number of words that the mix takes from the document, repeats counted: a whole multiple
     of its size, but for one document in each shard at which the quota ends; with `whole`, that one is
-    taken as a whole or not at all. Null is a source of its own. Documents without words give none. The same rows give the same mix."""
+    taken as a whole or not at all. Words are dealt in blocks of `block_words`, or a thousandth of a smaller corpus. Null is a source of its own. Documents without words give none. The same rows give the same mix."""
     names = ["size", "source_size", "target", "taken"]
     key = F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce(F.col("source").cast("string"), F.lit("")))
-    sized = docs.withColumns({"_size": size, "source_key": key}).drop(*names).withColumnRenamed("_size", "size")
+    # The caller's columns stay in a struct of their own, where no name can clash.
+    sized = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("doc_id"), key.alias("source_key"), size.alias("size"))
     sized = sized.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     narrow = written(sized.select("source_key", "size", "_draw"), "sizes")
 
     sources = narrow.groupBy("source_key").agg(F.sum("size").alias("size"), F.ceil(F.count("*") / SHARD_DOCS).alias("shards"))
     sources = written(source_targets(weigh(sources), max_repeats), "sources")
-    total = F.sum("size").over(Window.partitionBy(F.lit(0)))
-    quotas = apportion(sources.withColumn("blocks", F.round(total / block_words).cast("bigint")), [], "source_key", "target", "blocks")
+    total = sources.agg(F.sum("size")).first()[0] or 0
+    block_words = max(1, min(block_words, total // 1000))
+    quotas = apportion(sources.withColumn("blocks", F.lit(round(total / block_words)).cast("bigint")), [], "source_key", "target", "blocks")
     shard = F.pmod("_draw", "shards").alias("shard")
     shards = (narrow.join(sources.select("source_key", "shards"), "source_key")
               .groupBy("source_key", shard).agg(F.sum("size").alias("shard_size"))
@@ -129,7 +131,7 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cyclic_weights, seed: int =
             .join(filled, ["source_key", "shard"], "left")
             .withColumn("taken", F.when(F.col("shard_size") > 0, F.expr("quota div shard_size") * F.col("size") + rest)
                         .otherwise(0).cast("bigint"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns if c not in names), *names))
+            .select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c not in names), *names))
 
 
 def first_words(text: Column | str, count: Column) -> Column:
@@ -142,8 +144,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of `docs`.
 
     Where a quota ends within a document, the last copy has its first words only, unless `whole` is set."""
-    mixed = mix_sources(docs.withColumn("_row", F.struct("*")), word_count("text"), **options).where("taken > 0")
-    row = mixed.select("_row.*", F.col("taken").alias("_taken"), F.col("size").alias("_all"),
-                       F.explode(F.expr("sequence(0, (taken - 1) div size)")).alias("_copy"))
-    left = F.col("_taken") - F.col("_copy") * F.col("_all")
-    return row.withColumn("text", F.when(left < F.col("_all"), first_words("text", left)).otherwise(F.col("text"))).select(*docs.columns)
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document")), word_count("text"), **options)
+    copies = (mixed.where("taken > 0").withColumn("copy", F.explode(F.expr("sequence(0, (taken - 1) div size)")))
+              .withColumn("left", F.expr("taken - copy * size")))
+    text = F.when(F.col("left") < F.col("size"), first_words("text", F.col("left"))).otherwise(F.col("text"))
+    return copies.select(*(text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns))

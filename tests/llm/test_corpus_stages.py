@@ -24,3 +24,28 @@ def test_texts_in_an_unknown_script_are_dropped(spark):
     rows = [(1, "some plain words", "en"), (2, "ქართული ენა", None), (3, "words", None), (4, "12", None), (5, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 3}
+
+
+def test_source_mix_keeps_columns_of_any_name(spark):
+    names = ["quota", "shards", "shard", "shard_size", "source_key", "_size", "_row", "_draw", "document", "copy", "taken", "left", "blocks", "weight"]
+    rows = [(i, f"one two w{i}", f"s{i % 2}", *[i] * len(names)) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert mixed and {tuple(r) for r in mixed} <= set(rows)
+    assert {r.quota for r in mixing.mix_sources(docs, mixing.word_count("text")).collect()} == set(range(40))
+
+
+def test_a_few_words_are_mixed_too(spark):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "three", "b")], "doc_id bigint, text string, source string")
+    assert sum(r.taken for r in mixing.mix_sources(docs, mixing.word_count("text")).collect()) == 3
+
+
+def test_exact_copies_and_edited_ones_lose_what_they_share(spark):
+    """Copies of a whole text go, however often it is copied; short texts stay."""
+    from caseflow.llm import line_dedup
+
+    whole = "\n" + " ".join(f"w{i}" for i in range(90)) + "\n\nlast line of it\n"
+    rows = [(5, whole), (5, whole), (6, whole), (7, whole), (8, "new start\n" + whole), (1, "too short to go"), (2, "too short to go"), (9, None)]
+    found = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in found if r.text is not None) == [
+        (1, "too short to go", 0), (2, "too short to go", 0), (5, whole, 0), (5, whole, 0), (6, "", 5), (7, "", 5), (8, "new start", 5)]
