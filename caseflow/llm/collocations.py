@@ -34,6 +34,9 @@ PARTITION_PHRASES = 1 << 26
 #: A task hands on its summaries or counts once they hold this many phrases.
 HELD = 1 << 20
 
+#: Bytes of text that a task looks at once.
+CHUNK_BYTES = 1 << 18
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
@@ -100,7 +103,7 @@ def _language_hashes(names: pa.Array) -> np.ndarray:
 def _word_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, np.ndarray, pa.Array]]:
     """(words, text bytes, languages) of the texts of all batches, a chunk at a time."""
     for batch in batches:
-        for first, data, offsets in text_chunks(batch.column(1)):
+        for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
             names = batch.column(0).slice(first, len(offsets) - 1)
             yield _Words(data, offsets, _language_hashes(names)), data, names
 
@@ -136,7 +139,7 @@ def _summaries(widths: tuple[int, ...], known, parts: int):
             found, times = np.unique(np.concatenate([words.left(w, filters)[0] for w in widths]), return_counts=True)
             hashes.append(found)
             counts.append(times)
-            if sum(map(len, hashes)) >= 4 * HELD:
+            if sum(map(len, hashes)) >= HELD:
                 yield handed_on(hashes, counts)
                 hashes, counts = [], []
         if hashes:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PROFILE_SIZE = 300
 
 #: Characters whose n-grams are counted at once, about.
-PORTION = 1_000_000
+PORTION = 250_000
 
 #: The prediction for a text without letters.
 UNDETERMINED = "und"

@@ -36,6 +36,9 @@ MIN_WORDS = 8
 #: lines are often mere phrases.
 PASSAGE_WORDS = 50
 
+#: Bytes of text that a task looks at once; it needs some eighty times as much memory.
+CHUNK_BYTES = 1 << 18
+
 _WORD = re.compile(WORD)
 _LINES = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("lines", pa.list_(pa.int64())),
                     ("words", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
@@ -80,7 +83,7 @@ def _passage_runs(data: np.ndarray, offsets: np.ndarray, size: int
 def _read_lines(min_words: int, passage_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(2)):
+            for first, data, offsets in text_chunks(batch.column(2), CHUNK_BYTES):
                 n = len(offsets) - 1
                 hashes, words, ends = line_table(data, offsets)
                 first_line, last_line = line_runs(words, ends, min_words)
@@ -109,7 +112,7 @@ def _read_runs(shared: Broadcast, passage_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_ids = (batch.column(i).to_numpy() for i in (0, 1))
-            for first, data, offsets in text_chunks(batch.column(2)):
+            for first, data, offsets in text_chunks(batch.column(2), CHUNK_BYTES):
                 hashes, text, at, marks = _passage_runs(data, offsets, passage_words)
                 starts = np.searchsorted(text, np.arange(len(offsets)))
                 keep = may_hold(shared.value, marks)
