@@ -72,3 +72,27 @@ def test_zip_ingest_matches_a_plain_python_read(spark, sf001):
     got = {(r["archive_id"], r["member"], r["line_no"]): r["CASEID"]
            for r in zip_bundle_ingest(spark, sf001).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_unreadable_members_are_reported_and_the_others_read(spark):
+    """Damaged data, an encrypted member and unknown compression, beside a good member each."""
+    from caseflow.sources.bundles import unreadable_members
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("bad.csv", "h\n" + "1,2,3\n" * 500)
+        z.writestr("good.csv", "h\n4\n")
+    plain = buf.getvalue()
+    start = plain.index(b"bad.csv") + len("bad.csv")
+    damaged = plain[:start] + b"\xff" * 8 + plain[start + 8:]
+    entry = plain.index(b"PK\x01\x02")                          # the first member's entry in the directory
+    encrypted, unknown = bytearray(plain), bytearray(plain)
+    encrypted[entry + 8] |= 1
+    encrypted[6] |= 1
+    unknown[entry + 10] = unknown[8] = 99
+    rows = [(i, bytes(c)) for i, c in enumerate((damaged, encrypted, unknown, plain[:50]))] + [(9, None)]
+    archives = spark.createDataFrame(rows, "archive_id long, content binary")
+    assert sorted(tuple(r) for r in archive_lines(archives).collect()) == [
+        (i, "good.csv", n, line) for i in range(3) for n, line in ((1, "h"), (2, "4"))]
+    assert {(r.archive_id, r.member) for r in unreadable_members(archives).collect()} == {
+        (0, "bad.csv"), (1, "bad.csv"), (2, "bad.csv"), (3, None)}
