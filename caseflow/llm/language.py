@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,9 @@ PROFILE_SIZE = 300
 #: Characters whose n-grams are counted at once, about.
 PORTION = 250_000
 
+#: Rows whose texts are Python strings at the same time.
+ROWS = 500
+
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
@@ -69,7 +71,7 @@ def _portions(texts: Iterable[str], size: int = PORTION) -> Iterator[list[str]]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of each language in each batch of (lang, text)."""
-    for batch in batches:
+    for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
         for lang, texts in batch.to_pandas().groupby("lang")["text"]:
             for portion in _portions(texts):
                 grams, counts = np.unique(np.concatenate([ngrams(x) for x in portion]), return_counts=True)
@@ -128,8 +130,9 @@ def predicted_language(text: Column | str, profiles: DataFrame, size: int = PROF
     of languages, whatever the corpus."""
     model = RankProfiles([tuple(row) for row in profiles.select("lang", "gram", "place").collect()], size)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.closest(x) for x in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        langs, scores = zip(*(model.closest(x.as_py()) for x in texts), strict=True) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict.asNondeterministic()(text)
