@@ -33,17 +33,29 @@ PIVOT_ROUNDS = 3
 #: After the first round, that many members of a bucket's largest component are chosen.
 SLICES = 16
 
+#: Shingles whose permutations are held at once.
+ITEMS = 1 << 15
+
 
 def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     """Signatures of `size` values, one row for each set; an empty set's are all ones.
 
     A value has the step in its top 16 bits and a random fraction below."""
-    lengths = np.fromiter(map(len, sets), np.int64, len(sets))
     out = np.full((len(sets), size), np.iinfo(np.uint64).max, np.uint64)
-    if not lengths.sum():
-        return out
-    flat, items = out.reshape(-1), np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), lengths)
+    ends = np.cumsum([0, *map(len, sets)])
+    first = 0
+    while first < len(sets):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + ITEMS, "right")) - 1)
+        items, owner = np.concatenate(sets[first:last]), np.repeat(np.arange(last - first), np.diff(ends[first:last + 1]))
+        for at in range(0, len(items), ITEMS):
+            _offer(out[first:last], items[at:at + ITEMS], owner[at:at + ITEMS])
+        first = last
+    return out
+
+
+def _offer(out: np.ndarray, items: np.ndarray, owner: np.ndarray) -> None:
+    """Lower the signatures `out` to what the items offer. owner: the row of each item's set."""
+    size, flat = out.shape[1], out.reshape(-1)
     order = None
     for step in range(size):
         if step:
@@ -66,7 +78,6 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
             order[rows, position] = order[rows, step]
             order[rows, step] = slot
         np.minimum.at(flat, owner * size + slot, np.uint64(step << 48) | (draw >> np.uint64(16)))
-    return out
 
 
 def _sketches(width: int):
