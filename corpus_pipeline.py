@@ -35,11 +35,14 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat a doc_id one stays. Rows without doc_id all stay."""
-    dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    unique = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("_unnamed", unique)
-            .dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns))
+    Of rows that repeat a doc_id one stays. Rows without doc_id all stay. The ids that go are written
+    first: while they are few, Spark sends them to the texts and no text is shuffled."""
+    dropped = written(minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+                       .where("_rows > 1").select("doc_id"), "repeated")
+    left = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    once = left.join(repeated, left["doc_id"] == repeated["doc_id"], "left_anti")
+    return once.union(left.join(repeated, left["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
