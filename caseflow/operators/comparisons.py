@@ -73,3 +73,26 @@ def employment_factors(records: DataFrame, factors: Sequence[str] = (*FLAG_COLUM
         "factor", (F.col("a") + F.col("b")).alias("exposed"), F.col("a").alias("exposed_employed"),
         (F.col("c") + F.col("d")).alias("unexposed"), F.col("c").alias("unexposed_employed"),
         _ratio(a * d, b * c).alias("odds_ratio"), _ratio(F.col("for"), F.col("against")).alias("adjusted_odds_ratio"))
+
+
+def state_adjusted_rates(records: DataFrame, measures: Sequence[str] = (*FLAG_COLUMNS, *SERVICE_COLUMNS),
+                         strata: Sequence[str] = ("AGE", "GENDER")) -> DataFrame:
+    """Rates of each state against those its clients' ``strata`` would lead one to expect (indirect standardisation).
+
+    For each measure only records where it is 0 or 1 count. ``expected`` adds up, over a state's records, the share of 1
+    that all states together have in the record's stratum. ``ratio`` is observed / expected, and ``adjusted_rate`` that
+    times the share of 1 over all states; both are NULL where nothing is expected. NULL and -9 are strata like others,
+    and a NULL STATEFIP is a state of its own.
+
+    One aggregate counts states by strata; what follows works on these counts."""
+    counts = (records.select("STATEFIP", *strata, *measures)
+              .unpivot(["STATEFIP", *strata], list(measures), "measure", "value").where("value in (0, 1)")
+              .groupBy("STATEFIP", "measure", *strata).agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("value") == 1).alias("observed")))
+    stratum, measure = Window.partitionBy("measure", *strata), Window.partitionBy("measure")
+    share = F.sum("observed").over(stratum) / F.sum("records").over(stratum)
+    states = (counts.withColumn("expected", F.col("records") * share).groupBy("STATEFIP", "measure")
+              .agg(*[F.sum(c).alias(c) for c in ("records", "observed", "expected")])
+              .withColumn("overall", F.sum("observed").over(measure) / F.sum("records").over(measure))
+              .withColumn("ratio", _ratio(F.col("observed"), F.col("expected"))))
+    return states.select("STATEFIP", "measure", "records", "observed", "expected", "ratio",
+                         (F.col("ratio") * F.col("overall")).alias("adjusted_rate"))

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import comparisons, history, release, segments
+from caseflow.operators import clients, comparisons, history, lineage, release, segments
 from caseflow.plans.inputs import Inputs
 from caseflow.plans.intake_jobs import LANDED_FIELDS_CTE
-from caseflow.plans.record_jobs import CLEAN_RECORDS_CTE, gold_demographics
+from caseflow.plans.record_jobs import CLEAN_RECORDS_CTE, DECODED_CTE, gold_demographics
 from caseflow.session import work_path
 from caseflow.sources.layers import read_with_schema, write_partitioned
 
@@ -46,6 +46,31 @@ def employment_factors(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.employment_factors(Inputs(spark, root).bronze())
 
 
+def state_adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Disorders and service use of every state, allowing for its clients' age and gender."""
+    return comparisons.state_adjusted_rates(Inputs(spark, root).bronze())
+
+
+def bronze_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Which bronze row every landed line became, or why it became none."""
+    src = Inputs(spark, root)
+    return lineage.line_fates(src.lines(), src.bronze_contract)
+
+
+def client_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per client with the columns of all four marts, written as a table of its own.
+
+    The chosen records are written first, because both the bounds of AGE and the profiles need them."""
+    src = Inputs(spark, root)
+    chosen = clients.latest_records(src.bronze())
+    path = work_path(spark, "client-records")
+    write_partitioned(chosen, path)
+    profiles = clients.client_profiles(src.decoded(read_with_schema(spark, path, chosen.schema)), src.codebook)
+    path = out or work_path(spark, "client-profiles")
+    write_partitioned(profiles, path)
+    return read_with_schema(spark, path, profiles.schema)
+
+
 # ------------------------------------------------------- expected results
 #
 # DuckDB SQL over the input tables stating what the exact jobs above return.
@@ -141,3 +166,48 @@ SELECT factor, a + b AS exposed, a AS exposed_employed, c + d AS unexposed, c AS
   CASE WHEN b * c <> 0 THEN a * d / (b * c) END AS odds_ratio, CASE WHEN y <> 0 THEN x / y END AS adjusted_odds_ratio
 FROM sums
 """
+
+STATE_ADJUSTED_RATES_SQL = f"""
+WITH {CLEAN_RECORDS_CTE},
+long AS (
+  SELECT STATEFIP, measure, AGE, GENDER, value FROM bronze UNPIVOT (value FOR measure IN (
+    TRAUSTREFLG, ANXIETYFLG, ADHDFLG, CONDUCTFLG, DELIRDEMFLG, BIPOLARFLG, DEPRESSFLG, ODDFLG, PDDFLG, PERSONFLG,
+    SCHIZOFLG, ALCSUBFLG, OTHERDISFLG, SPHSERVICE, CMPSERVICE, OPISERVICE, RTCSERVICE, IJSSERVICE)) WHERE value IN (0, 1)),
+shares AS (SELECT *, avg(value) OVER (PARTITION BY measure, AGE, GENDER) AS share, avg(value) OVER (PARTITION BY measure) AS overall FROM long),
+states AS (
+  SELECT STATEFIP, measure, count(*) AS records, sum(value)::BIGINT AS observed, sum(share) AS expected, any_value(overall) AS overall
+  FROM shares GROUP BY ALL)
+SELECT STATEFIP, measure, records, observed, expected, CASE WHEN expected > 0 THEN observed / expected END AS ratio,
+  CASE WHEN expected > 0 THEN observed / expected * overall END AS adjusted_rate
+FROM states
+"""
+
+LINE_FATES_SQL = f"""
+WITH {LANDED_FIELDS_CTE},
+latest AS (SELECT file_path, max(received_at) AS latest FROM case_lines GROUP BY file_path),
+records AS (
+  SELECT line_id, min(line_id) OVER (PARTITION BY {_COLUMNS}) AS first_id
+  FROM parsed JOIN latest USING (file_path) WHERE received_at = latest AND coalesce({_COLUMNS}) IS NOT NULL)
+SELECT line_id, CASE WHEN file_path NOT LIKE '%.csv' THEN 'not_csv' WHEN received_at < latest THEN 'superseded'
+    WHEN line_no = 1 THEN 'header' WHEN regexp_replace(line, '\\r$', '') = '' THEN 'blank' WHEN first_id IS NULL THEN 'all_null'
+    WHEN first_id < line_id THEN 'duplicate' ELSE 'bronze' END AS fate, first_id AS bronze_line_id
+FROM case_lines JOIN latest USING (file_path) LEFT JOIN records USING (line_id)
+"""
+
+CLIENT_PROFILES_SQL = f"""
+WITH {DECODED_CTE.replace("FROM bronze b", "FROM chosen b").replace("decoded AS (", f"""
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY CASEID) AS records, row_number() OVER (
+    PARTITION BY CASEID ORDER BY YEAR DESC NULLS LAST, len(list_filter([{_COLUMNS}], lambda x: x IS NULL OR x = -9)), {_COLUMNS}) AS place
+  FROM bronze WHERE CASEID IS NOT NULL),
+chosen AS (SELECT * FROM ranked WHERE place = 1),
+decoded AS (""")},
+bounds AS (SELECT min(AGE) AS lo, max(AGE) AS hi FROM decoded)
+SELECT CASEID, records, AGE, CASE WHEN GENDER = 'Female' THEN 0 ELSE 1 END AS GENDER, RACE, ETHNIC, MARSTAT, EDUC,
+  CASE WHEN VETERAN IN (SELECT code FROM labels WHERE column_name = 'VETERAN' AND label = 'No') THEN 0 ELSE 1 END AS VETERAN,
+  STATEFIP, REGION, DIVISION, MH1, MH2, MH3, NUMMHS, SCHIZOFLG, DEPRESSFLG, BIPOLARFLG, ANXIETYFLG, ADHDFLG, CONDUCTFLG, ODDFLG,
+  DELIRDEMFLG, PERSONFLG, PDDFLG, TRAUSTREFLG, OTHERDISFLG, CMPSERVICE, IJSSERVICE, OPISERVICE, RTCSERVICE, SPHSERVICE,
+  CMPSERVICE + IJSSERVICE + OPISERVICE + RTCSERVICE + SPHSERVICE AS TOTAL_SERVICES, EMPLOY, LIVARAG, DETNLF, SMISED,
+  CASE WHEN hi <> lo THEN (AGE - lo)::DOUBLE / (hi - lo) END AS AGE_NORMALIZED
+FROM decoded JOIN (SELECT CASEID, records FROM chosen) USING (CASEID), bounds
+"""

@@ -71,6 +71,9 @@ PAIRS = [
     (st.deidentified_release, st.RELEASE_IN_GROUPS_OF_TEN_SQL),
     (st.yearly_code_drift, st.CODE_DRIFT_SQL),
     (st.employment_factors, st.EMPLOYMENT_ODDS_SQL),
+    (st.state_adjusted_rates, st.STATE_ADJUSTED_RATES_SQL),
+    (st.bronze_lineage, st.LINE_FATES_SQL),
+    (st.client_profiles, st.CLIENT_PROFILES_SQL),
 ]
 
 

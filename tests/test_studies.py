@@ -8,8 +8,10 @@ from collections import Counter
 
 import pytest
 
-from caseflow.operators.comparisons import employment_factors, yearly_code_drift
+from caseflow.operators.clients import latest_records
+from caseflow.operators.comparisons import employment_factors, state_adjusted_rates, yearly_code_drift
 from caseflow.operators.history import record_history
+from caseflow.operators.lineage import line_fates
 from caseflow.operators.release import LEVELS, QUASI_IDENTIFIERS, deidentified_release
 from caseflow.operators.segments import segment_profiles
 from caseflow.plans import layer_jobs, layer_sql
@@ -154,3 +156,44 @@ def test_sql_on_written_layers_names_what_is_missing(spark, tmp_path):
         layer_sql.open_dataset(spark, layers, "platinum")
     with pytest.raises(ValueError, match="evening"):
         layer_sql.open_dataset(spark, layers, "silver", "evening")
+
+
+def test_states_with_the_common_shares_have_ratio_one(spark):
+    with_adhd = {1: 1, None: 3}  # of four records in each age group, in every state
+    rows = [{"STATEFIP": state, "AGE": age, "ADHDFLG": int(i % 4 < with_adhd[age]), "TRAUSTREFLG": -9, "ODDFLG": 0}
+            for state, age, n in ((1, 1, 4), (1, None, 12), (None, 1, 8), (None, None, 4)) for i in range(n)]
+    out = {(r.STATEFIP, r.measure): r for r in state_adjusted_rates(records(spark, rows)).collect()}
+    assert not any(m == "TRAUSTREFLG" for _, m in out)
+    assert out[1, "ODDFLG"].ratio is None and out[1, "ODDFLG"].adjusted_rate is None
+    for state in (1, None):
+        assert out[state, "ADHDFLG"].ratio == pytest.approx(1)
+    assert sum(out[s, "ADHDFLG"].expected for s in (1, None)) == pytest.approx(sum(r["ADHDFLG"] for r in rows))
+
+
+def test_a_client_keeps_one_whole_record(spark):
+    rng = random.Random(3)
+    rows = [{c: rng.choice([None, -9, 1, 2]) for c in BRONZE_COLUMNS} | {"YEAR": rng.choice([None, 2020, 2021]), "CASEID": i % 40 or None}
+            for i in range(400)]
+    rows += [dict.fromkeys(BRONZE_COLUMNS) | {"CASEID": 77}]
+
+    def order(r):
+        values = [r[c] for c in BRONZE_COLUMNS]
+        return -(r["YEAR"] or 0), sum(v in (None, -9) for v in values), [(v is None, v or 0) for v in values]
+
+    out = {r.CASEID: r.asDict() for r in latest_records(records(spark, rows)).collect()}
+    assert set(out) == {*range(1, 40), 77}
+    for client, found in out.items():
+        own = [r for r in rows if r["CASEID"] == client]
+        assert found == min(own, key=order) | {"records": len(own)}
+
+
+def test_every_line_has_one_fate(spark):
+    contract = Contract("bronze", (("a", "integer", True), ("b", "long", True)))
+    old, new = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 2)
+    rows = [(9, "x.csv", old, 2, "1,1", "superseded", None), (8, "x.csv", new, 1, "1,1", "header", None),
+            (7, "x.csv", new, 2, "1,", "duplicate", 3), (6, "x.csv", new, 3, "\r", "blank", None),
+            (5, "x.csv", new, 4, "?,", "all_null", None), (4, "x.txt", old, 2, "1,1", "not_csv", None),
+            (3, "y.csv", old, 2, "+1,?", "bronze", 3), (2, "y.csv", old, 3, ",1", "bronze", 2)]
+    lines = spark.createDataFrame([r[:5] for r in rows], "line_id long, file_path string, received_at timestamp, line_no int, line string")
+    assert {tuple(r) for r in line_fates(lines, contract).collect()} == {(r[0], *r[5:]) for r in rows}
+    assert line_fates(lines.limit(0), contract).count() == 0
