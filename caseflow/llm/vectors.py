@@ -25,7 +25,10 @@ SAMPLE, MAX_LISTS, LIST_SIZE = 20_000, 1024, 1000
 #: Subspaces, and codewords in each.
 SUBSPACES, CODEWORDS = 8, 256
 
-#: Lists are compared in blocks of this many vectors.
+#: Vectors with one label are compared in parts of about this many bytes, as doubles.
+PART_BYTES = 32 << 20
+
+#: Vectors compared at once inside a part.
 BLOCK = 1024
 
 _SLACK = 1e-6
@@ -82,51 +85,93 @@ class QuantisedIndex:
         to_plane = square - square[np.arange(len(points)), own][:, None]
         return to_plane <= 2 * apart * (reach + _SLACK) + _SLACK
 
-    def distances(self, points: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from points to codes of one list, by table lookup."""
-        total = np.zeros((len(points), len(codes)), np.float32)
-        for part, words, code in zip(np.split(points - self.centres[which], SUBSPACES, axis=1), self.codewords, codes.T, strict=True):
-            total += _nearest(part, words)[0].astype(np.float32)[:, code]
-        return np.sqrt(total)
+    def lookup(self, points: np.ndarray) -> np.ndarray:
+        """Inner products of the codewords, one row each, with the points."""
+        parts = np.split(points, SUBSPACES, axis=1)
+        return np.concatenate([w @ p.T for w, p in zip(self.codewords, parts, strict=True)]).astype(np.float32)
+
+    def lengths(self, own: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What the distance to a code owes to the code alone: |w|^2 + 2 cw, for its centroid c and codewords w."""
+        total = np.zeros(len(codes))
+        for words, centres, code in zip(self.codewords, np.split(self.centres, SUBSPACES, axis=1), codes.T, strict=True):
+            total += ((words ** 2).sum(axis=1) + 2 * centres @ words.T)[own, code]
+        return total
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors of one length as unit vectors, filled up with zeros to `width`."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return np.asarray(column.flatten(), np.float64).reshape(-1, width)
+    points = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+    # By a power of two, which is exact: squares of very large or small numbers stay in range.
+    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
+    points /= np.sqrt((points ** 2).sum(axis=1, keepdims=True))
+    return np.pad(points, ((0, 0), (0, width - points.shape[1])))
+
+
+class _Links:
+    """Links among numbered vectors: how many each has, and the smallest number in its group."""
+
+    def __init__(self, copies: np.ndarray) -> None:
+        self.copies, self.counts, self.roots = copies, np.zeros(len(copies), np.int64), np.arange(len(copies))
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        np.add.at(self.counts, a, self.copies[b])
+        np.add.at(self.counts, b, self.copies[a])
+        ends = np.stack([self.roots[a], self.roots[b]], axis=1)
+        ends = np.unique(ends[ends[:, 0] != ends[:, 1]], axis=0)
+        if len(ends):
+            groups = UnionFind()
+            for x, y in ends.tolist():
+                groups.join(x, y)
+            renamed = np.arange(len(self.roots))
+            moved = np.unique(ends)
+            renamed[moved] = [groups.find(x) for x in moved.tolist()]
+            self.roots = renamed[self.roots]
 
 
 def _compare(index: QuantisedIndex, least: float, width: int):
-    """Links between the queries and the entries of one block of a list."""
+    """Links inside one part of a label, or between two parts."""
     reach = float(np.sqrt(2 - 2 * least))
 
     def compare(block: pa.Table) -> pa.Table:
-        unit = _matrix(block["unit"], width)
-        nodes, copies, own = (block[c].to_numpy() for c in ("node", "copies", "own"))
-        is_query = block["is_query"].to_numpy()
-        which = int(block["list"][0].as_py())
-        queries, entries = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-        counts: dict[int, int] = {}
-        groups = UnionFind()
-        if len(queries) and len(entries):
-            codes = np.frombuffer(b"".join(block["codes"].take(pa.array(entries)).to_pylist()), np.uint8).reshape(-1, SUBSPACES)
-            error = block["error"].to_numpy()[entries]
-            for at in range(0, len(queries), 128):
-                some = queries[at:at + 128]
-                near = index.distances(unit[some], which, codes) <= reach + error + 1e-3
-                near &= (own[some] != which)[:, None] | (nodes[some][:, None] < nodes[entries])
-                i, j = np.nonzero(near)
-                i, j = some[i], entries[j]
+        unit = _matrix(block["embedding"], width)
+        encoded = [index.encode(unit[at:at + BLOCK]) for at in range(0, len(unit), BLOCK)]
+        own, codes, error = (np.concatenate(x) for x in zip(*encoded, strict=True))
+        # By list, so that vectors looked at together open the same lists.
+        order = np.lexsort((block["node"].to_numpy(), own))
+        unit, own, codes, error = unit[order], own[order], codes[order], error[order]
+        nodes, copies, part = (block[c].to_numpy()[order] for c in ("node", "copies", "part"))
+        first, second = block["first"][0].as_py(), block["second"][0].as_py()
+        alone = first == second
+        queries, entries = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        rows, lengths = codes + np.arange(SUBSPACES) * len(index.codewords[0]), index.lengths(own, codes)
+        links = _Links(copies)
+        for at in range(0, len(queries), BLOCK):
+            some = queries[at:at + BLOCK]
+            table = index.lookup(unit[some])
+            square = _nearest(unit[some], index.centres)[0].T.astype(np.float32)
+            is_open = index.probes(unit[some], own[some], reach).T
+            # Inside a part, a pair is looked at from its earlier vector alone.
+            rest = entries[at:] if alone else entries
+            rest = rest[is_open.any(axis=1)[own[rest]]]
+            for start in range(0, len(rest), BLOCK):
+                others = rest[start:start + BLOCK]
+                inner = table[rows[others, 0]]
+                for s in range(1, SUBSPACES):
+                    inner += table[rows[others, s]]
+                far = square[own[others]] + lengths[others, None].astype(np.float32) - 2 * inner
+                near = (far <= ((reach + error[others] + 1e-3) ** 2)[:, None]) & is_open[own[others]]
+                if alone:
+                    near &= others[:, None] > some
+                j, i = np.nonzero(near)
                 for k in range(0, len(i), 1 << 15):
-                    a, b = i[k:k + (1 << 15)], j[k:k + (1 << 15)]
+                    a, b = some[i[k:k + (1 << 15)]], others[j[k:k + (1 << 15)]]
                     linked = np.einsum("ij,ij->i", unit[a], unit[b]) >= least
-                    for x, y in zip(a[linked].tolist(), b[linked].tolist(), strict=True):
-                        counts[x] = counts.get(x, 0) + int(copies[y])
-                        counts[y] = counts.get(y, 0) + int(copies[x])
-                        groups.join(x, y)
-        rows = list(counts)
-        return pa.table({"node": pa.array(nodes[rows], pa.int64()), "links": pa.array(counts.values(), pa.int64()),
-                         "root": pa.array(nodes[[groups.find(x) for x in rows]], pa.int64())})
+                    links.add(a[linked], b[linked])
+        found = np.flatnonzero(links.counts)
+        return pa.table({"node": pa.array(nodes[found], pa.int64()), "links": pa.array(links.counts[found], pa.int64()),
+                         "root": pa.array(nodes[links.roots[found]], pa.int64())})
 
     return compare
 
@@ -140,58 +185,40 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     row vec_id, n_links (other vectors linked directly, copies included), component_id (the
     smallest vec_id reachable by links, itself included) and kept (vec_id = component_id).
 
-    Equal vectors are collapsed to one first. The index is fitted on SAMPLE vectors at most and holds all."""
+    Equal vectors are collapsed to one first. The index is fitted on SAMPLE vectors at most and holds all.
+    The vectors of a label go to one task together, or, beyond PART_BYTES, in parts that meet in pairs: a vector
+    is sent once for each part of its label, however many lists it has to be looked up in."""
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("embedding", lambda x: x != 0))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "label", F.col("embedding").cast("array<double>"))
+    # Single precision is kept as it is, which takes half the room; cosines are computed in double precision.
+    given = vectors.schema["embedding"].dataType.simpleString()
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "label",
+                          F.col("embedding").cast(given if given == "array<float>" else "array<double>"))
     keys = [F.when(usable, F.xxhash64(F.lit(i), "label", "embedding")).alias(f"key_{i}") for i in (0, 1)]
     rows = rows.select("*", *keys)
     classes = (rows.where("key_0 is not null").groupBy("key_0", "key_1")
                .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"),
                     F.first("embedding").alias("embedding")))
-    scale = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    classes = written(classes.withColumn("size", F.size("embedding")).withColumn("scale", scale)
-                      .withColumn("unit", F.transform("embedding", lambda x: x / F.col("scale"))).drop("embedding", "scale"), "vectors")
+    classes = written(classes.withColumn("size", F.size("embedding"))
+                      .withColumn("space", F.xxhash64("label", "size")).drop("label"), "vectors")
     total, longest = classes.agg(F.count("*"), F.max("size")).first()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     width = -(-longest // SUBSPACES) * SUBSPACES
-    padded = classes.withColumn("unit", F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(width) - F.col("size"))))
-    sample = padded.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("unit").toArrow()
-    index = QuantisedIndex.fit(_matrix(sample["unit"], width), min(MAX_LISTS, -(-total // LIST_SIZE)))
-    reach = float(np.sqrt(2 - 2 * least))
-
-    def file_and_probe(batches):
-        for batch in batches:
-            unit = _matrix(batch.column(3), width)
-            own, codes, error = index.encode(unit)
-            open_lists = index.probes(unit, own, reach) & (np.arange(len(index.centres)) > own[:, None])
-            open_lists[np.arange(len(own)), own] = True
-            probes = [np.flatnonzero(x).tolist() for x in open_lists]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(own, pa.int64()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error),
-                 pa.array(probes, pa.list_(pa.int64()))],
-                ["node", "copies", "space", "unit", "own", "codes", "error", "probes"])
-
-    filed = written(padded.select("node", "copies", F.xxhash64("label", "size").alias("space"), "unit").mapInArrow(
-        file_and_probe, "node bigint, copies bigint, space bigint, unit array<double>, own bigint, codes binary, "
-                        "error double, probes array<bigint>"), "filed")
-    entries = filed.withColumn("list", F.col("own")).drop("probes")
-    queries = filed.withColumn("list", F.explode("probes")).drop("probes")
-    blocks = [F.ceil(F.count("*") / BLOCK).alias(name) for name in ("entry_blocks", "query_blocks")]
-    grid = (entries.groupBy("space", "list").agg(blocks[0]).join(queries.groupBy("space", "list").agg(blocks[1]), ["space", "list"]))
-
-    def dealt(side: DataFrame, is_query: bool) -> DataFrame:
-        """Each row once in its own block, for every block of the other side."""
-        own, other = ("query_block", "entry_block") if is_query else ("entry_block", "query_block")
-        return (side.join(grid, ["space", "list"]).withColumn("is_query", F.lit(is_query))
-                .withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
-                .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}s - 1)")))
-                .select("space", "list", "entry_block", "query_block", "is_query", "node", "copies", "own", "unit", "codes", "error"))
-
-    found = written(dealt(entries, False).union(dealt(queries, True)).groupBy("space", "list", "entry_block", "query_block")
+    padded = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.col("size")))
+    sample = classes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select(padded.alias("embedding")).toArrow()
+    index = QuantisedIndex.fit(_matrix(sample["embedding"], width), min(MAX_LISTS, -(-total // LIST_SIZE)))
+
+    most = max(BLOCK, PART_BYTES // (8 * width))
+    large = classes.groupBy("space").agg(F.ceil(F.count("*") / most).alias("parts")).where("parts > 1")
+    dealt = (classes.join(F.broadcast(large), "space", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+             .select("space", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                     "part", "node", "copies", "embedding"))
+    found = written(dealt.groupBy("space", "first", "second")
                     .applyInArrow(_compare(index, least, width), "node bigint, links bigint, root bigint"), "found")
     groups = connected_components(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

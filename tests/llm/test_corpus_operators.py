@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,6 +259,33 @@ def test_vector_links_equal_all_pairs(spark):
     assert vectors.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_vector_links_across_parts_of_a_label(spark, monkeypatch):
+    """Made-up vectors in so many lists and parts that most links cross them."""
+    monkeypatch.setattr(vectors, "LIST_SIZE", 10)
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    monkeypatch.setattr(vectors, "PART_BYTES", 1)
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(90, 12))
+    points = np.concatenate([points, points[:70] + rng.normal(size=(70, 12)) * 0.3]).astype(np.float32)
+    unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    expected = components(range(160), lambda a, b: near[a, b])
+    table = spark.createDataFrame([(i, 1, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, label int, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()}
+    assert found == {a: (near[a].sum() - 1, expected[a]) for a in range(160)}
+
+
+def test_vectors_are_sent_once_however_many_lists_they_open(spark, monkeypatch):
+    def count(index, least, width):
+        return lambda block: pa.table({"node": block["node"], "links": pa.array([1] * len(block), pa.int64()), "root": block["node"]})
+
+    monkeypatch.setattr(vectors, "LIST_SIZE", 10)
+    monkeypatch.setattr(vectors, "_compare", count)
+    points = np.random.default_rng(4).normal(size=(200, 12))
+    table = spark.createDataFrame([(i, 1, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, label int, embedding array<double>")
+    assert {r.n_links for r in vectors.near_duplicate_vectors(table).collect()} == {1}
+
+
 def test_quality_findings_equal_plain_counts(spark, docs, texts):
     good = spark.createDataFrame([(i,) for i in range(20)], "doc_id bigint")
     for row in quality.judge(docs, good).collect():
