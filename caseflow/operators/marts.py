@@ -67,9 +67,9 @@ def service_utilization(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def outcomes(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Outcome columns plus AGE_NORMALIZED, scaled within each group of ``by``
-    (the whole frame when ``by`` is empty)."""
+    (few groups, such as splits; the whole frame when ``by`` is empty)."""
     projected = silver.select(*OUTCOME_COLUMNS, *by)
-    return min_max_normalize(projected, "AGE", "AGE_NORMALIZED", by=list(by) or None)
+    return min_max_normalize(projected, "AGE", "AGE_NORMALIZED", by=list(by) or None, few_groups=True)
 
 
 def build(table: str, silver: DataFrame, codebook: Codebook,

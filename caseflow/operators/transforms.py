@@ -111,13 +111,14 @@ def scaled(value: Column, offset: Column, scale: Column) -> Column:
 
 def min_max_normalize(df: DataFrame, column: str = "AGE",
                       name: str | None = None, by: Sequence[str] | None = None,
-                      fit_on: DataFrame | None = None) -> DataFrame:
+                      fit_on: DataFrame | None = None, few_groups: bool = False) -> DataFrame:
     """Add ``name`` = (x - lo) / (hi - lo) with bounds from the frame itself
     (or ``fit_on``), per group of ``by`` when given.
 
     NULL where x is NULL or hi equals lo. Without ``by`` the bounds are one
     row and become literals; with ``by`` they are one row per group, joined
-    back on the group key.
+    back on the group key. With ``few_groups`` (splits, say) every task gets the
+    bounds; otherwise all rows of a group could end up in one task.
     """
     name = name or f"{column}_NORMALIZED"
     source = fit_on if fit_on is not None else df
@@ -130,6 +131,8 @@ def min_max_normalize(df: DataFrame, column: str = "AGE",
     keys = [f"__k{i}" for i in range(len(by))]
     bounds = (source.groupBy(*by).agg(F.min(column).alias("__lo"), F.max(column).alias("__hi"))
               .select(*[F.col(k).alias(a) for k, a in zip(by, keys)], "__lo", "__hi"))
+    if few_groups:
+        bounds = F.broadcast(bounds)
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(by, keys)]
     joined = df.join(bounds, cond, "left")
     return joined.select(*df.columns, scaled(F.col(column), F.col("__lo"),

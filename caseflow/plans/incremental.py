@@ -138,7 +138,7 @@ def _update_gold(spark: SparkSession, root: str, contract: Contract, codebook: C
         touched, parts = whole, [r[PART] for r in whole.select(PART).distinct().collect()] + list(parts)
     ages = spark.createDataFrame([(s, age) for s, lo, hi in bounds for age in (lo, hi)], f"{SPLIT} string, AGE int")
     outcomes = min_max_normalize(touched.select(*marts.OUTCOME_COLUMNS, SPLIT, PART), "AGE", "AGE_NORMALIZED",
-                                 by=[SPLIT], fit_on=ages)
+                                 by=[SPLIT], fit_on=ages, few_groups=True)
     replace_parts(outcomes, layer_path(root, GOLD, marts.OUTCOMES), parts)
     if not same:
         spark.createDataFrame(bounds, AGE_BOUNDS_SCHEMA).write.mode("overwrite").parquet(known)

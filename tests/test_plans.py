@@ -33,3 +33,16 @@ def test_projection_reaches_the_scan(spark, sf001):
     assert re.search(r"ReadSchema: (\S+)", plan)[1] == "struct<STATEFIP:int,CASEID:bigint>"
     decoded = Inputs(spark, sf001).decoded()
     assert "BroadcastHashJoin" not in _plan(decoded)
+
+
+def test_outcomes_are_scaled_where_they_are(spark, sf001):
+    """Sorted out by split, all rows of a large table would go to three tasks."""
+    from caseflow.operators import marts
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent whole
+    try:
+        plan = _plan(marts.outcomes(stratified_split(Inputs(spark, sf001).records()), by=["split"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
