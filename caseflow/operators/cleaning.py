@@ -2,8 +2,8 @@
 
 * :func:`drop_empty_rows` removes rows whose every column is NULL.
 * :func:`drop_duplicate_rows` keeps one copy of identical rows, NULLs equal.
-  It is a hash aggregate on all columns; copies collapse in the map-side
-  partial aggregate, so a row copied many times costs no extra shuffle.
+  Rows are dealt out by all their columns first (:func:`dealt_by_row`), so a
+  task holds the distinct rows of its own share, not those of a whole file.
 * :func:`clean` is both, in that order -- the bronze cleaning step.
 """
 
@@ -27,9 +27,17 @@ def drop_empty_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(~all_null(list(columns or df.columns)))
 
 
+def dealt_by_row(df: DataFrame) -> DataFrame:
+    """The same rows, with all copies of a row in one partition.
+
+    Nearly every record is distinct, so combining copies before the shuffle would
+    hold all rows of an input split in memory and save nothing."""
+    return df.repartition(*df.columns)
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row; NULLs compare equal. Not keyed on any id."""
-    return df.dropDuplicates()
+    return dealt_by_row(df).dropDuplicates()
 
 
 def clean(df: DataFrame) -> DataFrame:

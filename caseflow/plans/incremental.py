@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from caseflow.operators import marts
-from caseflow.operators.cleaning import all_null
+from caseflow.operators.cleaning import all_null, drop_duplicate_rows
 from caseflow.operators.quality import layer_gate
 from caseflow.operators.sampling import DEFAULT_SEED
 from caseflow.operators.transforms import min_max_normalize
@@ -87,8 +87,8 @@ def refresh_layers(spark: SparkSession, lines: DataFrame, bronze_contract: Contr
         return _changes(spark, root, bronze_contract, None)
 
     new = lines.join(pending, list(DELIVERY), "left_semi")
-    rows = (parse_lines(csv_data_lines(new), bronze_contract, DELIVERY)
-            .where(~all_null(bronze_contract.names)).dropDuplicates().withColumn(PART, part_of()))
+    rows = drop_duplicate_rows(parse_lines(csv_data_lines(new), bronze_contract, DELIVERY)
+                               .where(~all_null(bronze_contract.names))).withColumn(PART, part_of())
     rows.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(f"{root}/delivered")
 
     before = applied.groupBy("file_path").agg(F.max("received_at").alias("before_at"))

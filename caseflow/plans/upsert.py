@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from caseflow.operators.cleaning import all_null
+from caseflow.operators.cleaning import all_null, drop_duplicate_rows
 from caseflow.session import shared_dir
 from caseflow.sources.contracts import Contract
 from caseflow.sources.landed import csv_data_lines, is_csv_path, parse_lines
@@ -58,8 +58,8 @@ def upsert_by_file(spark: SparkSession, lines: DataFrame, contract: Contract,
     if pending.isEmpty():
         return pending
     chosen = lines.join(pending, ["file_path", "received_at"], "left_semi")
-    rows = (parse_lines(csv_data_lines(chosen), contract, ["file_path", "received_at"])
-            .where(~all_null(contract.names)).dropDuplicates())
+    rows = drop_duplicate_rows(parse_lines(csv_data_lines(chosen), contract, ["file_path", "received_at"])
+                               .where(~all_null(contract.names)))
     (rows.hint("rebalance", "file_path").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(table))
     pending.write.mode("append").parquet(ledger)

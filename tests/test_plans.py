@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from caseflow.operators import profile
+from caseflow.operators.cleaning import drop_duplicate_rows
 from caseflow.operators.sampling import stratified_split
 from caseflow.plans.inputs import Inputs
 
@@ -46,3 +49,11 @@ def test_outcomes_are_scaled_where_they_are(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("compare_rows", [drop_duplicate_rows])
+def test_rows_are_dealt_out_before_they_are_compared(spark, sf001, compare_rows):
+    """No task holds all rows of an input split in memory to look for copies."""
+    plan = _plan(compare_rows(Inputs(spark, sf001).records()))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
