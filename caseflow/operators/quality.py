@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseflow.operators.cleaning import dealt_by_row
 from caseflow.schema import BRONZE_COLUMNS, DIAGNOSIS_COLUMNS, MISSING_CODE
 from caseflow.sources.contracts import Codebook, Contract, spark_type
 
@@ -151,7 +152,7 @@ def sum_int(parts: Sequence[Column]) -> Column:
 
 def duplicate_row_report(df: DataFrame) -> DataFrame:
     """Every distinct row occurring two or more times, with its copy count."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (dealt_by_row(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

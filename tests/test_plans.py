@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from caseflow.operators import profile
+from caseflow.operators import profile, quality
 from caseflow.operators.cleaning import drop_duplicate_rows
 from caseflow.operators.sampling import stratified_split
 from caseflow.plans.inputs import Inputs
@@ -51,7 +51,7 @@ def test_outcomes_are_scaled_where_they_are(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("compare_rows", [drop_duplicate_rows])
+@pytest.mark.parametrize("compare_rows", [drop_duplicate_rows, quality.duplicate_row_report])
 def test_rows_are_dealt_out_before_they_are_compared(spark, sf001, compare_rows):
     """No task holds all rows of an input split in memory to look for copies."""
     plan = _plan(compare_rows(Inputs(spark, sf001).records()))
