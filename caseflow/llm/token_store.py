@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from caseflow.llm.words import text_chunks, word_hashes, word_starts, is_space
+from caseflow.llm.words import is_space, mix, run_hashes, text_chunks, word_starts
 
 #: Tokens in a shard, about; a longer document is a shard of its own.
 SHARD_TOKENS = 1 << 20
@@ -31,10 +32,15 @@ SHARD_TOKENS = 1 << 20
 END_ID = 1
 
 #: Words whose ids a task remembers, and bytes of text that it looks up at once.
-CACHED_WORDS, LOOKUP_BYTES = 1_000_000, 1 << 23
+CACHED_WORDS, LOOKUP_BYTES = 1_000_000, 1 << 21
 
 _BLOCK = 64
 
+_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_FULL_STOP, _LETTER_OR_DIGIT = (np.isin(np.arange(256), list(x)) for x in (
+    b".,", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+
 
 class WaveletMatrix:
     """A sequence of non-negative integers as planes of bits with ranks."""
@@ -126,75 +132,119 @@ class WordTokenizer:
     """A tokenizer that drops white space, run once for each distinct word.
 
     White space never joins or splits tokens in such a tokenizer, so the ids of a text are
-    those of its words. A full stop or comma after a Latin letter or digit is a token of its own,
-    and case is ignored, so that most forms of a word share its ids. Distinct words go to the
-    tokenizer together, with a token between them that no word holds."""
+    those of its words. A full stop or comma after a Latin letter or digit begins a token of its own,
+    and case is ignored, so that most forms of a word share its ids. Words are remembered by their
+    hashes, and only new ones become Python objects. If the model marks the ends of words, words of
+    lower-case Latin letters go to it side by side; other words go through the whole tokenizer, with a token between them
+    that no word holds."""
 
     def __init__(self, definition: str, separator: str = "<|startoftext|>") -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._separator, self._mark = separator, self._tokenizer.token_to_id(separator)
-        self._known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words, as 32-bit integers."""
-        found: dict[bytes, bytes] = {}
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, tokens = self._tokenizer.model.end_of_word_suffix, self._letters.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
+        # The hashes of known words in order, and where the ids of each begin and how many they are.
+        self._known = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(1, np.int32)
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each) for words of lower-case letters."""
+        texts = [b" ".join(words[i:i + 1000]).decode() for i in range(0, len(words), 1000)]
+        encoded = self._letters.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(e.ids, np.int32) for e in encoded)])
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each) for any words."""
         mark = self._separator.encode()
-        plain = [w for w in words if mark not in w]
-        batches = [plain[i:i + 200] for i in range(0, len(plain), 200)] + [[w] for w in words if mark in w]
-        texts = [self._separator.join(w.decode() for w in b) for b in batches]
+        found: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
+        plain = [i for i, w in enumerate(words) if mark not in w]
+        batches = [plain[i:i + 200] for i in range(0, len(plain), 200)] + [[i] for i, w in enumerate(words) if mark in w]
+        texts = [self._separator.join(words[i].decode() for i in b) for b in batches]
         for batch, encoding in zip(batches, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, np.int32)
-            cuts = np.flatnonzero(ids == self._mark) if len(batch) > 1 else np.zeros(0, np.int64)
-            starts, ends = [0, *(cuts + 1)], [*cuts, len(ids)]
-            for word, start, end in zip(batch, starts, ends, strict=True):
-                found[word] = ids[start:end].tobytes()
-        return found
-
-    @staticmethod
-    def _stem(word: bytes) -> tuple[bytes, bytes]:
-        """A word without its last full stop or comma and, if it is plain ASCII, in lower case; and what was cut off."""
-        end = b""
-        if word[-1:] in (b".", b",") and len(word) > 1:
-            before = word[-3:-1].decode(errors="ignore")[-1:]
-            # A letter that lower case turns into several, such as a capital I with a dot, may end in a mark
-            # that forms one token with the full stop.
-            if before < "\u0250" and before.isalnum() and len(before.lower()) == 1:
-                word, end = word[:-1], word[-1:]
-        return (word.lower() if word.isascii() and b"<|" not in word else word), end
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as 32-bit integers."""
-        known = self._known
-        stems = {w: self._stem(w) for w in words if w not in known}
-        fresh = self._learn(list({part for stem in stems.values() for part in stem if part and part not in known}))
-        fresh[b""] = b""
-        whole = {w: b"".join(fresh[part] if part in fresh else known[part] for part in stem) for w, stem in stems.items()}
-        ids = [whole[w] if w in whole else known[w] for w in words]
-        if len(known) < CACHED_WORDS:
-            known.update(whole)
-            known.update(fresh)
-        return ids
+            cuts = np.flatnonzero(ids == self._mark).tolist() if len(batch) > 1 else []
+            for i, start, end in zip(batch, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)], strict=True):
+                found[i] = ids[start:end]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(x) for x in found], np.int64)
+
+    def _look_up(self, hashes: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, where those of each word begin, how many they are) for distinct words, in the order of their hashes."""
+        known, places, sizes = self._known
+        at = np.searchsorted(known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(known)
+        new[inside] = known[at[inside]] != hashes[inside]
+        ids = self._ids
+        if new.any():
+            starts, ends, raw = starts[new], ends[new], text.tobytes()
+            other, accented = (text < ord("a")) | (text > ord("z")), _accented(text)
+            other[:-1] &= ~accented
+            other[1:] &= ~accented
+            others = np.concatenate([[0], np.cumsum(other)])
+            letters = (others[ends] == others[starts]) & self._ends_word.any()
+            new_places, new_sizes = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+            for chosen, encode in ((letters, self._encode_letters), (~letters, self._encode_words)):
+                found, counts = encode([raw[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)])
+                new_places[chosen], new_sizes[chosen] = len(ids) + np.cumsum(counts) - counts, counts
+                ids = np.concatenate([ids, found])
+            known, places, sizes = (np.insert(x, at[new], y) for x, y in (
+                (known, hashes[new]), (places, new_places), (sizes, new_sizes)))
+            at += np.cumsum(new) - new
+            if len(known) <= CACHED_WORDS:
+                self._known, self._ids = (known, places, sizes), ids
+        return ids, places[at], sizes[at]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each closed by end_id; number of ids of each text)."""
-        hashes, firsts = word_hashes(data, offsets)
-        starts = word_starts(data, offsets)
-        _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        stops = np.append(np.flatnonzero(is_space(data)), len(data))
-        edges = np.append(starts, len(data))
-        ends = np.minimum(stops[np.searchsorted(stops, starts[sample])], edges[sample + 1])
-        raw = data.tobytes()
-        words = [raw[a:b] for a, b in zip(starts[sample].tolist(), ends.tolist(), strict=True)]
-        parts = self._ids(words)
-        parts.append(np.int32(end_id).tobytes())
-        ids, sizes = np.frombuffer(b"".join(parts), np.int32), np.array([len(p) // 4 for p in parts])
-        which = np.insert(which, firsts[1:], len(parts) - 1)
-        lengths = sizes[which]
+        text, starts, ends = _split_words(data, offsets)
+        hashes = run_hashes(_BYTE_VALUE[text], starts, ends)
+        hashes, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        ids, places, sizes = self._look_up(hashes, text, starts[sample], ends[sample])
+        firsts = np.searchsorted(starts, offsets[1:])
+        lengths = np.insert(sizes[which], firsts, 1)
         after = np.cumsum(lengths)
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - (after - lengths), lengths) + np.arange(after[-1] if len(after) else 0)
-        closed = firsts[1:] + np.arange(len(offsets) - 1)
-        return ids[source], np.diff(np.concatenate([[0], after[closed]]))
+        source = np.repeat(np.insert(places[which], firsts, 0) - (after - lengths), lengths) + np.arange(lengths.sum())
+        closed = after[firsts + np.arange(len(firsts))]
+        found = ids[source]
+        found[closed - 1] = end_id
+        return found, np.diff(closed, prepend=0)
+
+
+def _accented(data: np.ndarray) -> np.ndarray:
+    """Which bytes but the last begin one of the letters from U+00DF to U+00FF, all in lower case."""
+    return (data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] != 0xB7)
+
+
+def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes in lower case, where words begin, where they end); a full stop or comma after a letter or digit begins a word.
+
+    Words keep their case if they have a character beyond ASCII, whose accents may join with a capital
+    only, or may hold the name of a special token."""
+    space, first = is_space(data), np.zeros(len(data), bool)
+    first[1:] = _FULL_STOP[data[1:]] & _LETTER_OR_DIGIT[data[:-1]]
+    first[2:] |= _FULL_STOP[data[2:]] & _accented(data)[:-1]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = False
+    first[word_starts(data, offsets)] = True
+    edges = np.flatnonzero(first | space)
+    at = np.flatnonzero(first[edges])
+    starts, ends = edges[at], np.append(edges, len(data))[at + 1]
+    text, special = _LOWER[data], data >= 0x80
+    special[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+    if special.any():
+        before = np.concatenate([[0], np.cumsum(special)])
+        kept = before[ends] > before[starts]
+        edge = np.zeros(len(data) + 1, np.int8)
+        edge[starts[kept]] += 1
+        edge[ends[kept]] -= 1
+        inside = np.cumsum(edge[:-1], dtype=np.int8).view(bool)
+        text[inside] = data[inside]
+    return text, starts, ends
 
 
 @lru_cache(maxsize=2)

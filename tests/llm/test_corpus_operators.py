@@ -362,3 +362,16 @@ def test_stored_ids_equal_the_library_on_random_words():
     ends = np.cumsum(lengths)
     for text, start, end in zip(texts, ends - lengths, ends, strict=True):
         assert [*library.encode(text, add_special_tokens=False).ids, token_store.END_ID] == ids[start:end].tolist(), text
+
+
+def test_known_words_do_not_go_to_the_tokenizer_again():
+    """Neither in capitals nor before a comma or full stop."""
+    tokenizer = token_store.WordTokenizer(token_store.read_definition())
+
+    def ids(text: str) -> list[int]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return tokenizer.encode(data, np.array([0, len(data)]), token_store.END_ID)[0].tolist()
+
+    first = ids("One café , more . one")
+    tokenizer._tokenizer = tokenizer._letters = None
+    assert ids("ONE café, More. oNE") == first
