@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm.storage import small_batches
+
 #: N-grams in a profile, and the distance of an n-gram that a profile lacks.
 PROFILE_SIZE = 300
 
 #: Characters whose n-grams are counted at once, about.
-PORTION = 250_000
+PORTION = 125_000
 
 #: Rows whose texts are Python strings at the same time.
 ROWS = 500
@@ -33,7 +35,7 @@ _SPACE = np.uint64(32)
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Each code point's own value if it is a letter, else that of a space."""
-    table = np.arange(0x110000, dtype=np.uint64)
+    table = np.arange(0x110000, dtype=np.uint32)
     table[np.fromiter((not chr(i).isalpha() for i in range(len(table))), bool, len(table))] = _SPACE
     return table
 
@@ -43,7 +45,7 @@ def ngrams(text: str) -> np.ndarray:
     an integer of 21 bits a character. Words are runs of letters; a space marks
     their ends. Empty if the text has no letter."""
     points = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    points = _letters()[points]
+    points = _letters()[points].astype(np.uint64)
     space = points == _SPACE
     keep = ~space
     keep[1:] |= ~space[:-1]
@@ -128,7 +130,8 @@ def predicted_language(text: Column | str, profiles: DataFrame, size: int = PROF
 
     The profiles are gathered here; their size is that of a profile times the number
     of languages, whatever the corpus."""
-    model = RankProfiles([tuple(row) for row in profiles.select("lang", "gram", "place").collect()], size)
+    with small_batches(profiles.sparkSession):
+        model = RankProfiles([tuple(row) for row in profiles.select("lang", "gram", "place").collect()], size)
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -37,7 +37,7 @@ MIN_WORDS = 8
 PASSAGE_WORDS = 50
 
 #: Bytes of text that a task looks at once; it needs some eighty times as much memory.
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 17
 
 _WORD = re.compile(WORD)
 _LINES = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("lines", pa.list_(pa.int64())),

@@ -34,7 +34,7 @@ PIVOT_ROUNDS = 3
 SLICES = 16
 
 #: Shingles whose permutations are held at once.
-ITEMS = 1 << 15
+ITEMS = 1 << 13
 
 
 def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:

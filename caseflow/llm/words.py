@@ -16,8 +16,9 @@ import pyarrow as pa
 #: The same definition as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Texts are handled in chunks of about this many bytes; a longer text is a chunk.
-CHUNK_BYTES = 1 << 20
+#: Texts are handled in chunks of about this many bytes; a longer text is a chunk. Arrays of them take
+#: eight times as much, and a Python worker keeps some of the largest memory it ever used.
+CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Profiles are learned from the documents' own language labels. Rows are otherwise
     unchanged; without any label nothing can be told, and only letterless texts go."""
-    profiles = language.learn_profiles(docs)
+    profiles = written(language.learn_profiles(docs), "profiles")
     found = language.predicted_language("text", profiles)["score"] > 0
     known = found if profiles.head(1) else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.where(known)

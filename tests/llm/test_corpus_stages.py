@@ -49,3 +49,19 @@ def test_exact_copies_and_edited_ones_lose_what_they_share(spark):
     found = line_dedup.remove_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.text, r.removed_lines) for r in found if r.text is not None) == [
         (1, "too short to go", 0), (2, "too short to go", 0), (5, whole, 0), (5, whole, 0), (6, "", 5), (7, "", 5), (8, "new start", 5)]
+
+
+def test_languages_are_learned_from_few_texts_at_a_time(spark):
+    """Gathering profiles hands texts to Python in small batches, as writing does."""
+    from pyspark.sql import functions as F
+
+    from caseflow.llm import language
+
+    def first_rows(batches):
+        for batch in batches:
+            assert batch.nbytes < 4 << 20
+            yield batch.slice(0, 1).select(["lang", "gram", "place"])
+
+    texts = spark.range(9000, numPartitions=1).select(
+        F.lit("de").alias("lang"), F.col("id").alias("gram"), F.lit(0).cast("bigint").alias("place"), F.repeat(F.lit("wort "), 2000).alias("text"))
+    language.predicted_language("text", texts.mapInArrow(first_rows, "lang string, gram bigint, place bigint"))
