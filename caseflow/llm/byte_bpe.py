@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.words import text_chunks
+
 #: How text is cut into matches, each encoded on its own.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -127,8 +129,8 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(ranks)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for first, _, offsets in text_chunks(batch.column(1)):
+                part = batch.slice(first, len(offsets) - 1)
                 ids = [bpe.encode(text or "") for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.binary())],

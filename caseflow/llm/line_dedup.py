@@ -275,6 +275,8 @@ def _repeated_runs(texts: DataFrame, lines: DataFrame, copies: DataFrame, passag
 
 
 def _remover(passage_words: int):
+    """The UDF that takes passages out. It counts as nondeterministic, or Spark would run it again, in further
+    Python workers, for each condition on its result."""
     @F.pandas_udf("text string, lines bigint")
     def remove(texts: pd.Series, blocks: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = [(None, 0) if text is None else
@@ -282,7 +284,7 @@ def _remover(passage_words: int):
                 for text, b, r in zip(texts, blocks, runs, strict=True)]
         return pd.DataFrame(rows, columns=["text", "lines"])
 
-    return remove
+    return remove.asNondeterministic()
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -65,3 +65,10 @@ def test_languages_are_learned_from_few_texts_at_a_time(spark):
     texts = spark.range(9000, numPartitions=1).select(
         F.lit("de").alias("lang"), F.col("id").alias("gram"), F.lit(0).cast("bigint").alias("place"), F.repeat(F.lit("wort "), 2000).alias("text"))
     language.predicted_language("text", texts.mapInArrow(first_rows, "lang string, gram bigint, place bigint"))
+
+
+def test_passages_are_taken_out_once(spark):
+    """Dropping emptied documents doesn't run the removal a second time, in Python workers of its own."""
+    docs = spark.createDataFrame([(1, "some words", "en")], "doc_id bigint, text string, lang string")
+    plan = corpus_pipeline.drop_shared_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
