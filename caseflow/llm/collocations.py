@@ -4,7 +4,9 @@ Counting every phrase of a corpus would take a counter for each, and most occur
 are found in two steps. First, Misra-Gries summaries of phrase hashes, one for each hash partition:
 tasks summarise their texts, and the summaries of a partition are merged. A summary that holds more
 counters than the partition's phrases divided by the least frequency loses no phrase of that
-frequency, only rarer ones. Then a second pass counts the phrases that are left exactly.
+frequency, only rarer ones. Then a second pass over the tasks' summaries counts the phrases that are
+left exactly. With each comes the mark of one text that has it, so that a last pass over the texts
+spells out every phrase about once, not once for each task.
 
 A phrase of three or four words is frequent only if its pairs of neighbours are, so longer phrases
 are summarised after the shorter ones, and only where those are left.
@@ -15,9 +17,11 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +44,7 @@ CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
+_COUNTER = np.dtype([("hash", np.uint64), ("count", np.int32), ("text", np.uint32)])
 _GAP, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _GAP[[0x20, 0x09]] = True
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -61,6 +66,9 @@ class _Words:
         self.piece = np.cumsum(_BREAK[data])[self.starts] + self.text
         self.hashes = run_hashes(_BYTE_VALUE[data], self.starts, self.ends)
         self.language = languages[self.text]
+        edges = np.searchsorted(self.text, np.arange(len(offsets)))
+        #: For each word, a number made from all words of its text.
+        self.text_mark = (run_hashes(self.hashes, edges[:-1], edges[1:]) >> np.uint64(32)).astype(np.uint32)[self.text]
 
         self._phrases: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self._dropped: dict[int, np.ndarray] = {}
@@ -108,12 +116,12 @@ def _word_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, np
             yield _Words(data, offsets, _language_hashes(names)), data, names
 
 
-def _merged(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct hash with the sum of its counts."""
+def _merged(hashes: np.ndarray, counts: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct hash with the sum of its counts, and one of its values in each other array."""
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
     first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
+    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts, *(x[order[first]] for x in others)
 
 
 def _summaries(widths: tuple[int, ...], known, parts: int):
@@ -121,29 +129,28 @@ def _summaries(widths: tuple[int, ...], known, parts: int):
 
     They hold a counter for every phrase: a task reads a small part of the corpus, so its phrases are
     fewer than the counters that the whole partition may have."""
-    def handed_on(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        merged, sums = _merged(np.concatenate(hashes), np.concatenate(counts))
+    def handed_on(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        merged, sums, texts = _merged(*map(np.concatenate, zip(*held, strict=True)))
         part = (merged >> np.uint64(40)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(parts + 1))
-        merged, sums = merged[order].view(np.int64), sums[order]
-        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (merged, sums.astype(np.int32))]
-        summaries = pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), *lists], ["part", "hashes", "counts"])
+        columns = merged[order].view(np.int64), sums[order].astype(np.int32), texts[order].view(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in columns]
+        summaries = pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), *lists], ["part", "hashes", "counts", "texts"])
         return summaries.filter(pa.array(np.diff(edges) > 0))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = {width: bits.value for width, bits in known.items()}
-        hashes: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for words, _, _ in _word_tables(batches):
-            found, times = np.unique(np.concatenate([words.left(w, filters)[0] for w in widths]), return_counts=True)
-            hashes.append(found)
-            counts.append(times)
-            if sum(map(len, hashes)) >= HELD:
-                yield handed_on(hashes, counts)
-                hashes, counts = [], []
-        if hashes:
-            yield handed_on(hashes, counts)
+            hashes, at = map(np.concatenate, zip(*(words.left(w, filters) for w in widths), strict=True))
+            found, sample, times = np.unique(hashes, return_index=True, return_counts=True)
+            held.append((found, times, words.text_mark[at[sample]]))
+            if sum(len(x[0]) for x in held) >= HELD:
+                yield handed_on(held)
+                held = []
+        if held:
+            yield handed_on(held)
 
     return summarise
 
@@ -174,60 +181,98 @@ class Summary:
         return self.hashes[self.counts > self._may_lose]
 
 
+def _places(hashes: np.ndarray, texts: np.ndarray) -> list[np.ndarray]:
+    """Two numbers for each phrase in a text with this mark."""
+    first = mix(hashes + texts * _BASE)
+    return [first, mix(first + _BASE)]
+
+
 def _merge(least: int):
-    """Merge the summaries of each hash partition and return the hashes that are left."""
+    """Merge the summaries of each hash partition; return the phrases that occur `least` times, with exact counts.
+
+    The summaries are kept in a temporary file meanwhile, and read again for the phrases that are left."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, Summary] = {}
-        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        waiting: dict[int, list[np.ndarray]] = {}
+        blocks: dict[int, list[tuple[int, int]]] = {}
 
         def settle(part: int) -> None:
             summary = merged.setdefault(part, Summary(least, PARTITION_PHRASES // least + 1))
-            summary.merge(*map(list, zip(*waiting.pop(part), strict=True)))
-
-        for batch in batches:
-            for part, hashes, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                counters = hashes.values.to_numpy().view(np.uint64), counts.values.to_numpy().astype(np.int64)
-                waiting.setdefault(part, []).append(counters)
-                if sum(len(h) for h, _ in waiting[part]) >= HELD:
-                    settle(part)
-        for part in list(waiting):
-            settle(part)
-        for summary in merged.values():
-            left = summary.frequent().view(np.int64)
-            for at in range(0, len(left), HELD):
-                yield pa.RecordBatch.from_arrays([pa.array(left[at:at + HELD])], ["hash"])
+            counters = waiting.pop(part)
+            summary.merge([c["hash"] for c in counters], [c["count"].astype(np.int64) for c in counters])
+
+        with TemporaryFile() as file:
+            for batch in batches:
+                for part, *lists in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
+                    counters = np.empty(len(lists[0]), _COUNTER)
+                    for name, values in zip(_COUNTER.names, lists, strict=True):
+                        counters[name] = values.values.to_numpy().view(_COUNTER[name])
+                    blocks.setdefault(part, []).append((file.tell(), counters.nbytes))
+                    file.write(counters.tobytes())
+                    waiting.setdefault(part, []).append(counters)
+                    if sum(map(len, waiting[part])) >= HELD:
+                        settle(part)
+            for part in list(waiting):
+                settle(part)
+            for part, summary in merged.items():
+                left = summary.frequent()
+                times, texts = np.zeros(len(left), np.int64), np.zeros(len(left), np.uint32)
+                for start, size in blocks[part] if len(left) else []:
+                    file.seek(start)
+                    counters = np.frombuffer(file.read(size), _COUNTER)
+                    at = np.minimum(np.searchsorted(left, counters["hash"]), len(left) - 1)
+                    found = left[at] == counters["hash"]
+                    times[at[found]] += counters["count"][found]
+                    texts[at[found]] = counters["text"][found]
+                often = times >= least
+                left, times, places = left[often], times[often], np.stack(_places(left[often], texts[often]), axis=1)
+                for i in range(0, len(left), HELD):
+                    some = slice(i, i + HELD)
+                    ends = np.arange(0, 2 * len(left[some]) + 1, 2, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(left[some].view(np.int64)), pa.array(times[some]),
+                         pa.ListArray.from_arrays(ends, places[some].reshape(-1).view(np.int64))], ["hash", "times", "places"])
 
     return merge
 
 
-def _counter(known):
-    """Exact counts of the phrases that are left in one task's texts, and of all words as phrase ''."""
-    def rows(counts: Counter) -> pa.RecordBatch:
-        langs, phrases = zip(*counts, strict=True)
+def _speller(wanted: Broadcast):
+    """The phrases that are wanted from one task's texts, and the number of all words of a language as phrase ''."""
+    def rows(found: dict[int, tuple[str, bytes]]) -> pa.RecordBatch:
+        langs, phrases = zip(*found.values(), strict=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(langs), pa.array([p.decode() for p in phrases]), pa.array(counts.values(), pa.int64())], ["lang", "phrase", "times"])
+            [pa.array(np.fromiter(found, np.uint64, len(found)).view(np.int64)), pa.array(langs), pa.array([p.decode() for p in phrases]),
+             pa.nulls(len(found), pa.int64())], ["hash", "lang", "phrase", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {width: bits.value for width, bits in known.items()}
-        counts: Counter = Counter()
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[str, bytes]] = {}
+        totals: Counter = Counter()
         for words, data, names in _word_tables(batches):
             names, raw = names.to_pylist(), data.tobytes().lower()
             for lang, n in zip(names, np.bincount(words.text, minlength=len(names)).tolist(), strict=True):
-                counts[lang, b""] += n
+                totals[lang] += n
             for width in range(1, LONGEST + 1):
-                hashes, at = words.left(width, filters)
-                _, sample, times = np.unique(hashes, return_index=True, return_counts=True)
+                hashes, at = words.phrases(width)
+                for i in (0, 1):
+                    held = may_hold(wanted.value, _places(hashes, words.text_mark[at])[i])
+                    hashes, at = hashes[held], at[held]
+                hashes, sample = np.unique(hashes, return_index=True)
                 at = at[sample]
-                for a, b, text, n in zip(words.starts[at].tolist(), words.ends[at + width - 1].tolist(), words.text[at].tolist(),
-                                         times.tolist(), strict=True):
-                    counts[names[text], b" ".join(raw[a:b].split()) if width > 1 else raw[a:b]] += n
-            if len(counts) >= HELD:
-                yield rows(counts)
-                counts = Counter()
-        if counts:
-            yield rows(counts)
-
-    return count
+                for key, a, b, text in zip(hashes.tolist(), words.starts[at].tolist(), words.ends[at + width - 1].tolist(),
+                                           words.text[at].tolist(), strict=True):
+                    if key not in found:
+                        found[key] = names[text], b" ".join(raw[a:b].split()) if width > 1 else raw[a:b]
+            if len(found) >= HELD:
+                yield rows(found)
+                found = {}
+        if found:
+            yield rows(found)
+        if totals:
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(totals), pa.int64()), pa.array(totals), pa.array([""] * len(totals)), pa.array(totals.values(), pa.int64())],
+                ["hash", "lang", "phrase", "n"])
+
+    return spell
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
@@ -242,14 +287,17 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> DataFrame:
     # A word takes two bytes with its gap, so there are at most half as many phrases of each width as bytes.
     parts = -(-size // PARTITION_PHRASES) or 1
     known: dict = {}
+    counts = None
     for widths in ((1, 2), (3, 4)):
-        summaries = texts.mapInArrow(_summaries(widths, known, parts), "part bigint, hashes array<bigint>, counts array<int>")
-        left = written(summaries.repartition(parts, "part").mapInArrow(_merge(least), "hash bigint"), "phrases")
-        bits = filter_of(left)
-        known |= dict.fromkeys(widths, bits)
-    counts = texts.mapInArrow(_counter(known), "lang string, phrase string, times bigint")
-    return written(counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-                   .where((F.col("times") >= least) | (F.col("phrase") == "")), "phrase-counts")
+        summaries = texts.mapInArrow(_summaries(widths, known, parts), "part bigint, hashes array<bigint>, counts array<int>, texts array<int>")
+        left = written(summaries.repartition(parts, "part").mapInArrow(_merge(least), "hash bigint, times bigint, places array<bigint>"), "phrases")
+        known |= dict.fromkeys(widths, filter_of(left.select("hash")))
+        counts = left if counts is None else counts.union(left)
+    wanted = filter_of(counts.select(F.explode("places")))
+    spelled = written(texts.mapInArrow(_speller(wanted), "hash bigint, lang string, phrase string, n bigint"), "spelled")
+    totals = spelled.where("phrase = ''").groupBy("lang", "phrase").agg(F.sum("n").alias("times"))
+    phrases = spelled.where("phrase != ''").join(counts.select("hash", "times"), "hash").select("lang", "phrase", "times").distinct()
+    return written(phrases.union(totals), "phrase-counts")
 
 
 def collocations(docs: DataFrame, least: int = 30, absorbed: int = 80, most: int = 2000) -> DataFrame:

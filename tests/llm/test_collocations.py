@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from caseflow.llm import collocations
+from caseflow.llm.storage import written
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string"
 
@@ -74,3 +75,17 @@ def test_a_full_summary_keeps_what_is_frequent():
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_phrase_is_spelled_out_once_however_many_tasks_have_it(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = written(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(collocations, "written", kept)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(40)}" for _ in range(100)), "en", None) for i in range(400)]
+    found = collocations.frequent_phrases(spark.createDataFrame(rows, SCHEMA).repartition(8), least=12).where("phrase != ''").count()
+    assert found > 1000 and found <= tables["spelled"].where("phrase != ''").count() < 1.1 * found
